@@ -1,0 +1,29 @@
+"""Joins against small derived tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a derived table that is broadcast to every task. Tables
+# with one row per batch, run or file stay far below it on ordinary loads; a
+# larger one falls back to a shuffle join, which adaptive execution can still
+# turn into a broadcast at run time when its measured size allows.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The table is counted first, so the bound is proven on the data rather than
+    assumed; it is cached so the count and the join read it once.
+    """
+    small = small.cache()
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with a derived table that is usually small."""
+    return big.join(bounded_broadcast(small, max_rows), on, how)
