@@ -160,3 +160,129 @@ def assign_batches(spark: SparkSession, tables_dir: str,
 def dedupe_redelivered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One copy of every row delivered more than once identically."""
     return dedupe.dedupe_identical_rows(occurrences(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- the batch load
+
+def _target(spark: SparkSession, tables_dir: str, table: str):
+    from tidewater.plans.ingest import Target
+    return Target.from_catalog(target_catalog(spark, tables_dir), table)
+
+
+def run_ingest(spark: SparkSession, tables_dir: str, table: str = "occurrence_clean",
+               batch_rows: int = 10_000):
+    """Run the batch load of the landing data into a fresh Parquet target named ``table``."""
+    from tidewater.plans import ingest
+    run_dir = ingest.new_run_dir(spark, "ingest")
+    return ingest.ingest(spark, occurrences(spark, tables_dir),
+                         _target(spark, tables_dir, table), f"{run_dir}/{table}", run_dir,
+                         batch_rows)
+
+
+def ingest_occurrence_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landing data into occurrence_clean; returns the rows written to the target."""
+    result = run_ingest(spark, tables_dir, "occurrence_clean")
+    return result.target(spark)
+
+
+def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics rows the load into occurrence_clean appends, one per non-empty batch."""
+    from tidewater.functions.stamps import parse_iso
+    from pyspark.sql import functions as F
+    result = run_ingest(spark, tables_dir, "occurrence_clean")
+    return result.metrics(spark).select(
+        "batch_id", "status", "rows_processed", "batch_size",
+        parse_iso(F.col("timestamp")).alias("timestamp"), "processing_time",
+        "rows_per_second", "cpu_usage", "memory_mb")
+
+
+def batch_row_accounting(spark: SparkSession, tables_dir: str,
+                         table: str = "occurrence_clean", batch_rows: int = 10_000) -> DataFrame:
+    """Every landing row per batch: dropped, loaded or quarantined, with the batch outcome."""
+    from tidewater.plans import ingest
+    outcomes = ingest.batch_outcomes(occurrences(spark, tables_dir),
+                                     _target(spark, tables_dir, table), batch_rows)
+    return ingest.row_accounting(outcomes)
+
+
+def empty_batches(spark: SparkSession, tables_dir: str, batch_rows: int = 10_000) -> DataFrame:
+    """Batches that lose every row to the coordinate filter."""
+    from pyspark.sql import functions as F
+    from tidewater.operators.cleaning import coordinates_present
+    occ = occurrences(spark, tables_dir)
+    facts = batches.batch_facts(occ, batch_rows, [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(coordinates_present(occ)).alias("__kept")])
+    return facts.where(F.col("__kept") == 0).select("batch_id", "source_file", "file_batch",
+                                                      "rows")
+
+
+def null_profile_per_batch(spark: SparkSession, tables_dir: str,
+                           batch_rows: int = 10_000) -> DataFrame:
+    """Share of missing values per column within each batch, before filtering."""
+    from pyspark.sql import functions as F
+    occ = occurrences(spark, tables_dir)
+    columns = occ.columns
+    aggs = [F.count(F.lit(1)).alias("__rows"), *profile._missing_aggregates(occ, columns)]
+    facts = batches.batch_facts(occ, batch_rows, aggs)
+    return profile._unpivot(facts, ["batch_id"], columns)
+
+
+def quarantine_rejected_batches(spark: SparkSession, tables_dir: str,
+                                table: str = "occurrence_core",
+                                batch_rows: int = 10_000) -> DataFrame:
+    """Rows of every batch a load into ``table`` rejects, with the reason; also written as CSV."""
+    from pyspark.sql import functions as F
+    from tidewater.plans import ingest
+    from tidewater.sinks import files as file_sinks
+    occ = occurrences(spark, tables_dir)
+    target = _target(spark, tables_dir, table)
+    outcomes = ingest.batch_outcomes(occ, target, batch_rows)
+    rows = ingest.quarantine_rows(cleaning.clean_occurrences(occ), outcomes, target, batch_rows)
+    run_dir = ingest.new_run_dir(spark, "quarantine")
+    run_id = ingest.new_run_id()
+    file_sinks.write_quarantine(rows.withColumn("run_id", F.lit(run_id).cast("bigint")), f"{run_dir}/quarantine",
+                                ["run_id", "batch_id"])
+    return rows
+
+
+def failed_batch_sample(spark: SparkSession, tables_dir: str, table: str = "occurrence_core",
+                        batch_rows: int = 10_000) -> DataFrame:
+    """First three loadable rows of each batch a load into ``table`` rejects."""
+    from tidewater.plans import ingest
+    occ = occurrences(spark, tables_dir)
+    outcomes = ingest.batch_outcomes(occ, _target(spark, tables_dir, table), batch_rows)
+    loadable = cleaning.drop_missing_coordinates(occ)
+    return ingest.first_rows_of_rejected(loadable, outcomes, batch_rows)
+
+
+def export_copy_files(spark: SparkSession, tables_dir: str, table: str = "occurrence_clean",
+                      batch_rows: int = 10_000) -> DataFrame:
+    """Rows a load into ``table`` would write, as COPY-ready tab-separated lines (also written)."""
+    from tidewater.plans import ingest
+    from tidewater.sinks import files as file_sinks
+    occ = occurrences(spark, tables_dir)
+    target = _target(spark, tables_dir, table)
+    outcomes = ingest.batch_outcomes(occ, target, batch_rows)
+    rows = ingest.loaded_rows(cleaning.clean_occurrences(occ), outcomes, target, batch_rows)
+    run_dir = ingest.new_run_dir(spark, "export")
+    return file_sinks.write_copy_files(rows, f"{run_dir}/{table}")
+
+
+def bootstrap_target_table(spark: SparkSession, tables_dir: str,
+                           table: str = "occurrence_bootstrap") -> DataFrame:
+    """Create an empty target from the cleaned data's schema; list its columns."""
+    from tidewater.plans import ingest
+    run_dir = ingest.new_run_dir(spark, "bootstrap")
+    return ingest.bootstrap_target(spark, occurrences(spark, tables_dir), f"{run_dir}/{table}")
+
+
+def ingest_dropping_sparse_columns(spark: SparkSession, tables_dir: str,
+                                   table: str = "occurrence_sparse_dropped",
+                                   threshold: float = 0.95,
+                                   batch_rows: int = 10_000) -> DataFrame:
+    """The documented load: drop sparse columns, create the target from the rest, load."""
+    from tidewater.plans import ingest
+    return ingest.ingest_without_sparse_columns(
+        spark, occurrences(spark, tables_dir), table, ingest.new_run_dir(spark, "ingest-sparse"),
+        threshold, batch_rows).target(spark)
