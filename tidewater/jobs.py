@@ -286,3 +286,150 @@ def ingest_dropping_sparse_columns(spark: SparkSession, tables_dir: str,
     return ingest.ingest_without_sparse_columns(
         spark, occurrences(spark, tables_dir), table, ingest.new_run_dir(spark, "ingest-sparse"),
         threshold, batch_rows).target(spark)
+
+
+# ---------------------------------------------------------------- the metrics log
+
+def scan_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics log with its fixed schema and a parsed timestamp."""
+    return metrics_source.scan_metrics(spark, table_path(tables_dir, "metrics_log"))
+
+
+def dedupe_metrics_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics log without replays, rewritten under the checkpoint folder and returned."""
+    from tidewater.operators import metrics
+    from tidewater.plans import ingest
+    out = f"{ingest.new_run_dir(spark, 'metrics-dedupe')}/metrics_log"
+    metrics.replays_removed(metrics_log(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def validate_metrics_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule each metrics row breaks; rows with issues are also set aside."""
+    from pyspark.sql import functions as F
+    from tidewater.operators import metrics
+    from tidewater.plans import ingest
+    log = metrics_log(spark, tables_dir)
+    run_dir = ingest.new_run_dir(spark, "metrics-validate")
+    issues = metrics.validate_metrics_log(log)
+    issues.write.mode("overwrite").parquet(f"{run_dir}/issues")
+    issues = spark.read.parquet(f"{run_dir}/issues")
+    flagged = issues.groupBy("seq").agg(F.sort_array(F.collect_set("issue")).alias("issues"))
+    metrics.replays_removed(log).join(flagged, "seq", "inner") \
+        .write.mode("overwrite").parquet(f"{run_dir}/set_aside")
+    return issues
+
+
+def positive_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics rows with a positive throughput reading."""
+    from tidewater.operators import metrics
+    return metrics.positive_throughput(metrics_log(spark, tables_dir))
+
+
+def drop_incomplete_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics rows with both a timestamp and a throughput reading."""
+    from tidewater.operators import metrics
+    return metrics.drop_incomplete_metrics(metrics_log(spark, tables_dir))
+
+
+def recompute_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged throughput next to the rate recomputed from rows and duration."""
+    from tidewater.operators import metrics
+    return metrics.recompute_throughput(metrics_log(spark, tables_dir))
+
+
+def cpu_outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches with CPU above 40 percent, with throughput and a percent label."""
+    from tidewater.operators import metrics
+    return metrics.cpu_outliers(metrics_log(spark, tables_dir))
+
+
+def cpu_throughput_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of CPU use with throughput over all logged batches."""
+    from tidewater.operators import metrics
+    return metrics.cpu_throughput_correlation(metrics_log(spark, tables_dir))
+
+
+def cpu_throughput_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of throughput against CPU use."""
+    from tidewater.operators import metrics
+    return metrics.cpu_throughput_fit(metrics_log(spark, tables_dir))
+
+
+def throughput_stability_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, spread and coefficient of variation of each run's throughput."""
+    from tidewater.operators import metrics
+    return metrics.throughput_stability(metrics_log(spark, tables_dir))
+
+
+def throughput_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile throughput per run."""
+    from tidewater.operators import metrics
+    return metrics.throughput_quantiles(metrics_log(spark, tables_dir))
+
+
+def memory_growth_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Memory growth per hour of each run."""
+    from tidewater.operators import metrics
+    return metrics.memory_growth(metrics_log(spark, tables_dir))
+
+
+def processing_time_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches slower than three times their run's median."""
+    from tidewater.operators import metrics
+    return metrics.processing_time_outliers(metrics_log(spark, tables_dir))
+
+
+def batch_id_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch numbers missing from each run's metrics."""
+    from tidewater.operators import metrics
+    return metrics.batch_id_gaps(metrics_log(spark, tables_dir))
+
+
+def format_stamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ISO batch end times and quarantine file names."""
+    from tidewater.operators import metrics
+    return metrics.format_stamps(metrics_log(spark, tables_dir))
+
+
+def loaded_row_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows loaded per run."""
+    from tidewater.operators import metrics
+    return metrics.loaded_row_total(load_runs(spark, tables_dir), metrics_log(spark, tables_dir))
+
+
+def running_loaded_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows loaded so far after each batch of each run."""
+    from tidewater.operators import metrics
+    return metrics.running_loaded_total(metrics_log(spark, tables_dir))
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load run: batches by outcome, rows loaded, mean throughput, time span."""
+    from tidewater.operators import metrics
+    return metrics.run_summary(load_runs(spark, tables_dir), metrics_log(spark, tables_dir))
+
+
+def throughput_by_configuration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Throughput compared across run mode and configured batch size."""
+    from tidewater.operators import metrics
+    return metrics.throughput_by_configuration(load_runs(spark, tables_dir),
+                                               metrics_log(spark, tables_dir))
+
+
+def rolling_throughput_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Throughput with a 10-batch rolling mean inside each run."""
+    from tidewater.operators import metrics
+    return metrics.rolling_throughput_by_run(metrics_log(spark, tables_dir))
+
+
+def performance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Throughput with a 10-batch rolling mean, CPU, memory and time per batch, in time order."""
+    from tidewater.operators import metrics
+    return metrics.performance_report(metrics_log(spark, tables_dir))
+
+
+def throughput_smoothing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Throughput with a strict 5-row rolling mean in log order."""
+    from tidewater.operators import metrics
+    return metrics.throughput_smoothing_report(metrics_log(spark, tables_dir))

@@ -57,10 +57,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir", None)
         except Exception:
             configured = None
-    if not configured:
-        configured = sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
