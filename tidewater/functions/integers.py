@@ -20,37 +20,49 @@ _MAX_DIGITS = 19  # digits of the largest bigint, 9223372036854775807
 _TWO_63 = 9223372036854775808.0
 
 
-def _text_to_whole(text: Column) -> Column:
+def text_number_parts(text: Column) -> Column:
+    """Stage 1 of the text rule: a struct of the pieces of a trimmed decimal number."""
     s = F.trim(text)
-    sign = F.regexp_extract(s, _NUMBER, 1)
     int_digits = F.regexp_extract(s, _NUMBER, 2)
     frac_digits = F.regexp_extract(s, _NUMBER, 3)
-    exp_text = F.regexp_extract(s, _NUMBER, 4)
-    well_formed = s.rlike(_NUMBER) & ((F.length(int_digits) + F.length(frac_digits)) > 0)
-
-    digits = F.concat(int_digits, frac_digits)
-    significant = F.regexp_replace(digits, "^0+", "")
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
-    # value = digits * 10^shift
-    shift = exponent - F.length(frac_digits)
-    trailing_zeros = F.length(digits) - F.length(F.regexp_replace(digits, "0+$", ""))
-
-    scaled_up = F.when(
-        F.length(significant) + shift <= _MAX_DIGITS,
-        F.concat(significant, F.repeat(F.lit("0"), shift)),
-    )
-    scaled_down = F.when(
-        trailing_zeros >= -shift,
-        F.substring(digits, F.lit(1), F.length(digits) + shift),
-    )
+    return F.struct(
+        (s.rlike(_NUMBER) & ((F.length(int_digits) + F.length(frac_digits)) > 0)).alias("ok"),
+        F.regexp_extract(s, _NUMBER, 1).alias("sign"),
+        int_digits.alias("ip"), frac_digits.alias("fp"),
+        F.regexp_extract(s, _NUMBER, 4).alias("ex"))
+
+
+def text_number_scaled(parts: Column) -> Column:
+    """Stage 2: digits, significant digits, decimal shift and trailing zeros."""
+    digits = F.concat(parts["ip"], parts["fp"])
+    exponent = F.when(parts["ex"] == "", F.lit(0)).otherwise(parts["ex"].try_cast("int"))
+    return F.struct(
+        parts["ok"].alias("ok"), parts["sign"].alias("sign"), digits.alias("digits"),
+        F.regexp_replace(digits, "^0+", "").alias("significant"),
+        (exponent - F.length(parts["fp"])).alias("shift"),
+        (F.length(digits) - F.length(F.regexp_replace(digits, "0+$", ""))).alias("zeros"))
+
+
+def text_number_value(scaled: Column) -> Column:
+    """Stage 3: the exact bigint, or NULL when not whole or out of range.
+
+    value = digits * 10^shift. With shift >= 0 the digits get zeros appended
+    (at most 19 digits in all); with shift < 0 the dropped digits must all be
+    trailing zeros.
+    """
+    significant, shift, digits = scaled["significant"], scaled["shift"], scaled["digits"]
     magnitude = (
         F.when(significant == "", F.lit("0"))
-        .when(exponent.isNull(), F.lit(None).cast("string"))
-        .when(shift >= 0, scaled_up)
-        .otherwise(scaled_down)
-    )
-    magnitude = F.when(magnitude == "", F.lit("0")).otherwise(magnitude)
-    return F.when(well_formed, F.concat(sign, magnitude).try_cast("bigint"))
+        .when(shift.isNull(), F.lit(None).cast("string"))
+        .when(shift >= 0, F.when(F.length(significant) + shift <= _MAX_DIGITS,
+                                 F.concat(significant, F.repeat(F.lit("0"), shift))))
+        .otherwise(F.when(scaled["zeros"] >= -shift,
+                          F.substring(digits, F.lit(1), F.length(digits) + shift))))
+    return F.when(scaled["ok"], F.concat(scaled["sign"], magnitude).try_cast("bigint"))
+
+
+def _text_to_whole(text: Column) -> Column:
+    return text_number_value(text_number_scaled(text_number_parts(text)))
 
 
 def _float_to_whole(value: Column) -> Column:

@@ -433,3 +433,45 @@ def throughput_smoothing_report(spark: SparkSession, tables_dir: str) -> DataFra
     """Throughput with a strict 5-row rolling mean in log order."""
     from tidewater.operators import metrics
     return metrics.throughput_smoothing_report(metrics_log(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streaming and merges
+
+def throughput_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics log read as a stream into per-run one-minute throughput windows."""
+    from tidewater.plans import ingest
+    from tidewater.streaming import metrics_stream
+    return metrics_stream.run_throughput_per_minute(
+        spark, tables_dir, ingest.new_run_dir(spark, "metrics-per-minute"),
+        pattern="metrics_log.parquet")
+
+
+def upsert_occurrences_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landing data into a target keeping one latest version per record id."""
+    from tidewater.plans import ingest
+    from tidewater.sinks import merge
+    target = f"{ingest.new_run_dir(spark, 'upsert')}/occurrence_current"
+    return merge.merge_by_key(spark, occurrences(spark, tables_dir), target, key="id")
+
+
+def dropped_rows_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publishing dataset, records lost to the coordinate filter."""
+    from pyspark.sql import functions as F
+    from tidewater.operators.cleaning import coordinates_present
+    occ = occurrences(spark, tables_dir)
+    per = occ.groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~coordinates_present(occ)).alias("rows_dropped"))
+    return per.withColumn("dropped_share", F.col("rows_dropped") / F.col("rows"))
+
+
+def integer_coercion_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every present integer-like value that the integer repair turns into NULL."""
+    from tidewater.operators import rejects
+    return rejects.integer_coercion_rejects(occurrences(spark, tables_dir))
+
+
+def geometry_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose geometry bytes are present but cannot be decoded."""
+    from tidewater.operators import rejects
+    return rejects.geometry_parse_failures(occurrences(spark, tables_dir))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.geometry import geometry_wkt
-from tidewater.functions.integers import whole_number
+from tidewater.functions.integers import (
+    text_number_parts, text_number_scaled, text_number_value, whole_number,
+)
 from tidewater.functions.missing import is_missing
 from tidewater.functions.text import (
     decode_utf8, empty_to_null as _empty_to_null, flatten_newlines as _flatten, nan_to_null as _nan_to_null,
@@ -70,15 +72,43 @@ def drop_missing_coordinates(df: DataFrame,
 
 def coerce_integers(df: DataFrame, columns: Iterable[str] = INTEGER_COLUMNS,
                     strict: bool = False) -> DataFrame:
-    """Repair integer-like columns into nullable bigint; absent columns are skipped."""
-    wanted = set(columns)
-
-    def rewrite(field: T.StructField):
-        if field.name in wanted:
-            return whole_number(_q(field.name), field.dataType, strict=strict, name=field.name)
-        return None
+    """Repair integer-like columns into nullable bigint; absent columns are skipped.
 
-    return _map_columns(df, rewrite)
+    Text columns are parsed in three projections (number parts, scaled
+    digits, value) so that every intermediate is computed once per value
+    rather than re-inlined into one large expression per column.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    wanted = [c for c in columns if c in types]
+    text = {c for c in wanted if not isinstance(
+        types[c], (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType,
+                   T.FloatType, T.DecimalType))}
+    raw = {c: f"__raw_{i}" for i, c in enumerate(wanted)} if strict else {}
+    staged = df.select("*", *[_q(c).alias(r) for c, r in raw.items()])
+    if text:
+        staged = _map_columns(staged, lambda f: text_number_parts(_q(f.name).cast("string"))
+                              if f.name in text else None)
+        staged = _map_columns(staged, lambda f: text_number_scaled(_q(f.name))
+                              if f.name in text else None)
+        staged = _map_columns(staged, lambda f: text_number_value(_q(f.name))
+                              if f.name in text else None)
+
+    def finish(f: T.StructField):
+        if f.name in text or f.name not in types or f.name not in wanted:
+            return None
+        return whole_number(_q(f.name), types[f.name])
+
+    out = _map_columns(staged, finish)
+    if strict:
+        def check(f: T.StructField):
+            if f.name not in raw:
+                return None
+            return F.when(F.col(raw[f.name]).isNotNull() & _q(f.name).isNull(),
+                          F.raise_error(F.concat(F.lit(f"not a whole number in {f.name}: "),
+                                                 F.col(raw[f.name]).cast("string")))
+                          .cast("bigint")).otherwise(_q(f.name))
+        out = _map_columns(out, check).drop(*raw.values())
+    return out
 
 
 def flatten_newlines(df: DataFrame, chars: str = "\n\r") -> DataFrame:
