@@ -14,85 +14,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# sign, integer digits, fraction digits, exponent
-_NUMBER = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
-_MAX_DIGITS = 19  # digits of the largest bigint, 9223372036854775807
-_TWO_63 = 9223372036854775808.0
+from tidewater.functions import sqltext as sql
 
 
-def text_number_parts(text: Column) -> Column:
-    """Stage 1 of the text rule: a struct of the pieces of a trimmed decimal number."""
-    s = F.trim(text)
-    int_digits = F.regexp_extract(s, _NUMBER, 2)
-    frac_digits = F.regexp_extract(s, _NUMBER, 3)
-    return F.struct(
-        (s.rlike(_NUMBER) & ((F.length(int_digits) + F.length(frac_digits)) > 0)).alias("ok"),
-        F.regexp_extract(s, _NUMBER, 1).alias("sign"),
-        int_digits.alias("ip"), frac_digits.alias("fp"),
-        F.regexp_extract(s, _NUMBER, 4).alias("ex"))
-
-
-def text_number_scaled(parts: Column) -> Column:
-    """Stage 2: digits, significant digits, decimal shift and trailing zeros."""
-    digits = F.concat(parts["ip"], parts["fp"])
-    exponent = F.when(parts["ex"] == "", F.lit(0)).otherwise(parts["ex"].try_cast("int"))
-    return F.struct(
-        parts["ok"].alias("ok"), parts["sign"].alias("sign"), digits.alias("digits"),
-        F.regexp_replace(digits, "^0+", "").alias("significant"),
-        (exponent - F.length(parts["fp"])).alias("shift"),
-        (F.length(digits) - F.length(F.regexp_replace(digits, "0+$", ""))).alias("zeros"))
-
-
-def text_number_value(scaled: Column) -> Column:
-    """Stage 3: the exact bigint, or NULL when not whole or out of range.
-
-    value = digits * 10^shift. With shift >= 0 the digits get zeros appended
-    (at most 19 digits in all); with shift < 0 the dropped digits must all be
-    trailing zeros.
-    """
-    significant, shift, digits = scaled["significant"], scaled["shift"], scaled["digits"]
-    magnitude = (
-        F.when(significant == "", F.lit("0"))
-        .when(shift.isNull(), F.lit(None).cast("string"))
-        .when(shift >= 0, F.when(F.length(significant) + shift <= _MAX_DIGITS,
-                                 F.concat(significant, F.repeat(F.lit("0"), shift))))
-        .otherwise(F.when(scaled["zeros"] >= -shift,
-                          F.substring(digits, F.lit(1), F.length(digits) + shift))))
-    return F.when(scaled["ok"], F.concat(scaled["sign"], magnitude).try_cast("bigint"))
-
-
-def _text_to_whole(text: Column) -> Column:
-    return text_number_value(text_number_scaled(text_number_parts(text)))
-
-
-def _float_to_whole(value: Column) -> Column:
-    fits = (~F.isnan(value)) & (value >= -_TWO_63) & (value < _TWO_63) & (value % 1 == 0)
-    return F.when(fits, value.cast("bigint"))
-
-
-def whole_number(column: Column | str, dtype: T.DataType, strict: bool = False,
-                 name: str | None = None) -> Column:
-    """Repair one column into bigint following the rule in the module docstring.
+def whole_number(column: str, dtype: T.DataType, strict: bool = False) -> Column:
+    """Column expression repairing the named column into bigint (see module docstring).
 
     With ``strict=True`` a present value that does not repair raises an error
     naming the column instead of turning into NULL.
     """
-    col = F.col(column) if isinstance(column, str) else column
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        result = col.cast("bigint")
-    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        result = _float_to_whole(col.cast("double"))
-    elif isinstance(dtype, T.DecimalType):
-        result = F.when(col % 1 == 0, col.try_cast("bigint"))
-    elif isinstance(dtype, T.StringType):
-        result = _text_to_whole(col)
-    else:
-        result = _text_to_whole(col.cast("string"))
+    name = sql.ident(column)
+    repaired = sql.whole_number(name, dtype)
     if strict:
-        label = name or (column if isinstance(column, str) else "value")
-        result = F.when(
-            col.isNotNull() & result.isNull(),
-            F.raise_error(F.concat(F.lit(f"not a whole number in {label}: "),
-                                   col.cast("string"))).cast("bigint"),
-        ).otherwise(result)
-    return result
+        repaired = (f"CASE WHEN {name} IS NOT NULL AND ({repaired}) IS NULL THEN "
+                    f"CAST(raise_error(concat('not a whole number in {column}: ', "
+                    f"CAST({name} AS STRING))) AS BIGINT) ELSE {repaired} END")
+    return F.expr(repaired)

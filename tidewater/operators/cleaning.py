@@ -1,7 +1,8 @@
 """Row filters and column repairs for occurrence records.
 
-Each function is ``DataFrame -> DataFrame`` and builds one ``select`` over the
-whole row, so a wide table stays one projection inside whole-stage codegen.
+Each function is ``DataFrame -> DataFrame`` and builds one projection over the
+whole row (a ``selectExpr`` of SQL text from ``functions.sqltext``), so a wide
+table stays one projection inside whole-stage codegen.
 The column set comes from the analyzed schema: a repair whose column is absent
 is simply not part of the plan.
 """
@@ -14,15 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions import sqltext as sql
 from tidewater.functions.geometry import geometry_wkt
-from tidewater.functions.integers import (
-    text_number_parts, text_number_scaled, text_number_value, whole_number,
-)
-from tidewater.functions.missing import is_missing
-from tidewater.functions.text import (
-    decode_utf8, empty_to_null as _empty_to_null, flatten_newlines as _flatten, nan_to_null as _nan_to_null,
-    strip_nul as _strip_nul,
-)
 from tidewater.schema import GEOMETRY_COLUMN, INTEGER_COLUMNS, REQUIRED_COLUMNS
 
 
@@ -35,16 +29,21 @@ class MissingColumnsError(ValueError):
 
 
 def _q(name: str) -> Column:
-    return F.col(f"`{name}`")
+    return F.col(sql.ident(name))
 
 
 def _map_columns(df: DataFrame, rewrite) -> DataFrame:
-    """Apply ``rewrite(field) -> Column | None`` to every top-level column in one select."""
+    """Apply ``rewrite(field) -> SQL text | None`` to every top-level column.
+
+    The whole step is one ``selectExpr``, so its cost on the driver does not
+    grow with the number of expression nodes.
+    """
     out = []
     for field in df.schema.fields:
+        name = sql.ident(field.name)
         expr = rewrite(field)
-        out.append(_q(field.name) if expr is None else expr.alias(field.name))
-    return df.select(*out)
+        out.append(name if expr is None else f"{expr} AS {name}")
+    return df.selectExpr(*out)
 
 
 def coordinates_present(df: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -> Column:
@@ -54,10 +53,7 @@ def coordinates_present(df: DataFrame, required: Iterable[str] = REQUIRED_COLUMN
     if missing:
         raise MissingColumnsError(missing, "coordinate filter")
     types = {f.name: f.dataType for f in df.schema.fields}
-    cond = F.lit(True)
-    for name in names:
-        cond = cond & ~is_missing(_q(name), types[name])
-    return cond
+    return F.expr(" AND ".join(f"NOT {sql.is_missing(sql.ident(n), types[n])}" for n in names))
 
 
 def drop_missing_coordinates(df: DataFrame,
@@ -75,45 +71,38 @@ def coerce_integers(df: DataFrame, columns: Iterable[str] = INTEGER_COLUMNS,
     """Repair integer-like columns into nullable bigint; absent columns are skipped.
 
     Text columns are parsed in three projections (number parts, scaled
-    digits, value) so that every intermediate is computed once per value
-    rather than re-inlined into one large expression per column.
+    digits, value) so that every intermediate is computed once per value.
+    With ``strict=True`` a present value that does not repair fails the job,
+    naming the column and the value.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     wanted = [c for c in columns if c in types]
-    text = {c for c in wanted if not isinstance(
-        types[c], (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType,
-                   T.FloatType, T.DecimalType))}
+    text = {c for c in wanted if not sql.is_integral_or_numeric(types[c])}
     raw = {c: f"__raw_{i}" for i, c in enumerate(wanted)} if strict else {}
-    staged = df.select("*", *[_q(c).alias(r) for c, r in raw.items()])
+    staged = df.selectExpr("*", *[f"{sql.ident(c)} AS {r}" for c, r in raw.items()]) \
+        if raw else df
     if text:
-        staged = _map_columns(staged, lambda f: text_number_parts(_q(f.name).cast("string"))
-                              if f.name in text else None)
-        staged = _map_columns(staged, lambda f: text_number_scaled(_q(f.name))
-                              if f.name in text else None)
-        staged = _map_columns(staged, lambda f: text_number_value(_q(f.name))
-                              if f.name in text else None)
-
-    def finish(f: T.StructField):
-        if f.name in text or f.name not in types or f.name not in wanted:
-            return None
-        return whole_number(_q(f.name), types[f.name])
-
-    out = _map_columns(staged, finish)
+        for stage in (sql.number_parts, sql.number_scaled, sql.number_value):
+            staged = _map_columns(staged, lambda f, stage=stage: stage(sql.ident(f.name))
+                                  if f.name in text else None)
+    numeric = {c for c in wanted if c not in text}
+    out = _map_columns(staged, lambda f: sql.whole_number(sql.ident(f.name), types[f.name])
+                       if f.name in numeric else None)
     if strict:
         def check(f: T.StructField):
             if f.name not in raw:
                 return None
-            return F.when(F.col(raw[f.name]).isNotNull() & _q(f.name).isNull(),
-                          F.raise_error(F.concat(F.lit(f"not a whole number in {f.name}: "),
-                                                 F.col(raw[f.name]).cast("string")))
-                          .cast("bigint")).otherwise(_q(f.name))
+            name, before = sql.ident(f.name), raw[f.name]
+            return (f"CASE WHEN {before} IS NOT NULL AND {name} IS NULL THEN CAST(raise_error("
+                    f"concat('not a whole number in {f.name}: ', CAST({before} AS STRING)))"
+                    f" AS BIGINT) ELSE {name} END")
         out = _map_columns(out, check).drop(*raw.values())
     return out
 
 
-def flatten_newlines(df: DataFrame, chars: str = "\n\r") -> DataFrame:
-    """Replace LF and CR (or ``chars``) with a space in every top-level string column."""
-    return _map_columns(df, lambda f: _flatten(_q(f.name), chars)
+def flatten_newlines(df: DataFrame) -> DataFrame:
+    """Replace LF and CR with a space in every top-level string column."""
+    return _map_columns(df, lambda f: sql.flatten_newlines(sql.ident(f.name))
                         if isinstance(f.dataType, T.StringType) else None)
 
 
@@ -122,36 +111,41 @@ def geometry_to_wkt(df: DataFrame, column: str = GEOMETRY_COLUMN) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     if not isinstance(types.get(column), T.BinaryType):
         return df
-    return _map_columns(df, lambda f: geometry_wkt(_q(f.name)) if f.name == column else None)
+    return df.select(*[geometry_wkt(_q(c)).alias(c) if c == column else _q(c)
+                       for c in df.columns])
 
 
 def strip_nul(df: DataFrame) -> DataFrame:
     """Delete NUL characters from every top-level string column."""
-    return _map_columns(df, lambda f: _strip_nul(_q(f.name))
+    return _map_columns(df, lambda f: sql.strip_nul(sql.ident(f.name))
                         if isinstance(f.dataType, T.StringType) else None)
 
 
 def decode_binary(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Decode binary columns (all of them by default) as UTF-8 text, replacing bad bytes."""
     wanted = None if columns is None else set(columns)
-    return _map_columns(df, lambda f: decode_utf8(_q(f.name))
+    return _map_columns(df, lambda f: sql.decode_utf8(sql.ident(f.name))
                         if isinstance(f.dataType, T.BinaryType)
                         and (wanted is None or f.name in wanted) else None)
 
 
+def _is_float(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.DoubleType, T.FloatType))
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into NULL in every float and double column."""
-    return _map_columns(df, lambda f: _nan_to_null(_q(f.name), f.dataType)
-                        if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else None)
+    return _map_columns(df, lambda f: sql.nan_to_null(sql.ident(f.name), f.dataType)
+                        if _is_float(f.dataType) else None)
 
 
 def empty_to_null(df: DataFrame) -> DataFrame:
     """Give values the form a bulk loader produces: '' and NaN arrive as NULL."""
     def rewrite(f: T.StructField):
         if isinstance(f.dataType, T.StringType):
-            return _empty_to_null(_q(f.name))
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            return _nan_to_null(_q(f.name), f.dataType)
+            return sql.empty_to_null(sql.ident(f.name))
+        if _is_float(f.dataType):
+            return sql.nan_to_null(sql.ident(f.name), f.dataType)
         return None
     return _map_columns(df, rewrite)
 
@@ -160,11 +154,11 @@ def make_text_safe(df: DataFrame) -> DataFrame:
     """Safe for delimited text: bytes decoded, NUL removed, NaN to NULL; '' stays ''."""
     def rewrite(f: T.StructField):
         if isinstance(f.dataType, T.BinaryType):
-            return _strip_nul(decode_utf8(_q(f.name)))
+            return sql.strip_nul(sql.decode_utf8(sql.ident(f.name)))
         if isinstance(f.dataType, T.StringType):
-            return _strip_nul(_q(f.name))
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            return _nan_to_null(_q(f.name), f.dataType)
+            return sql.strip_nul(sql.ident(f.name))
+        if _is_float(f.dataType):
+            return sql.nan_to_null(sql.ident(f.name), f.dataType)
         return None
     return _map_columns(df, rewrite)
 
@@ -173,9 +167,9 @@ def load_form(df: DataFrame) -> DataFrame:
     """The values a bulk load stores: NUL removed, then '' and NaN become NULL."""
     def rewrite(f: T.StructField):
         if isinstance(f.dataType, T.StringType):
-            return _empty_to_null(_strip_nul(_q(f.name)))
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            return _nan_to_null(_q(f.name), f.dataType)
+            return sql.empty_to_null(sql.strip_nul(sql.ident(f.name)))
+        if _is_float(f.dataType):
+            return sql.nan_to_null(sql.ident(f.name), f.dataType)
         return None
     return _map_columns(df, rewrite)
 

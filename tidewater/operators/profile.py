@@ -14,26 +14,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.missing import is_missing
+from tidewater.functions import sqltext as sql
 from tidewater.schema import DEFAULT_NULL_THRESHOLD, REQUIRED_COLUMNS
 
 _ROWS = "__rows"
 
 
-def _missing_aggregates(df: DataFrame, columns: Sequence[str]):
+def _missing_aggregates(df: DataFrame, columns: Sequence[str], prefix: str | None = None):
+    """``count_if(missing)`` per column; ``prefix`` reads them as fields of a struct."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return [F.count_if(is_missing(F.col(f"`{c}`"), types[c])).alias(f"__m{i}")
-            for i, c in enumerate(columns)]
+    return [F.expr(f"count_if({sql.is_missing(f'{prefix}.c{i}' if prefix else sql.ident(c), types[c])})")
+            .alias(f"__m{i}") for i, c in enumerate(columns)]
+
+
+def _string_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _unpivot(wide: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.col(f"__m{i}").cast("bigint").alias("missing_count"))
-                      for i, c in enumerate(columns)])
-    return (wide.select(*keys, F.col(_ROWS).alias("row_count"), F.inline(pairs))
-            .select(*keys, "column_name", "row_count", "missing_count",
-                    F.try_divide(F.col("missing_count").cast("double"),
-                                 F.col("row_count").cast("double")).alias("missing_ratio")))
+    """Wide counts to one row per (keys, column)."""
+    pairs = ", ".join(f"named_struct('column_name', {_string_literal(c)}, "
+                      f"'missing_count', CAST(__m{i} AS BIGINT))"
+                      for i, c in enumerate(columns))
+    key_sql = [sql.ident(k) for k in keys]
+    long = wide.selectExpr(*key_sql, f"CAST({_ROWS} AS BIGINT) AS row_count",
+                           f"inline(array({pairs}))")
+    return long.selectExpr(*key_sql, "column_name", "row_count", "missing_count",
+                           "try_divide(CAST(missing_count AS DOUBLE), "
+                           "CAST(row_count AS DOUBLE)) AS missing_ratio")
 
 
 def missing_counts(df: DataFrame, by: Sequence[str] = (),

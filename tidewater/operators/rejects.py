@@ -32,7 +32,7 @@ def integer_coercion_rejects(df: DataFrame, columns: Iterable[str] = INTEGER_COL
         col, dtype = F.col(f"`{name}`"), types[name]
         raw = float_text(col) if isinstance(dtype, (T.DoubleType, T.FloatType)) \
             else col.cast("string")
-        rejected = col.isNotNull() & whole_number(col, dtype).isNull()
+        rejected = col.isNotNull() & whole_number(name, dtype).isNull()
         cells.append(F.when(rejected, F.struct(F.lit(name).alias("column_name"),
                                                raw.alias("raw_value"))))
     failing = F.filter(F.array(*cells), lambda c: c.isNotNull())

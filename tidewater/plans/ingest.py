@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.missing import is_missing
 from tidewater.functions.stamps import iso_text
 from tidewater.operators import batches as batching
 from tidewater.operators import cleaning, profile
@@ -88,7 +87,6 @@ def batch_outcomes(occ: DataFrame, target: Target, batch_rows: int = DEFAULT_BAT
     misaligned = bool(missing_target_columns(clean_columns, target.names))
     checked = [c for c in target.non_nullable if c in clean_columns]
     profile_columns = list(profile_columns or [])
-    types = {f.name: f.dataType for f in occ.schema.fields}
 
     # Raw values travel inside a struct, which the column repairs (top-level only) leave alone.
     extra = [cleaning.coordinates_present(occ).alias("__pass")]
@@ -105,8 +103,7 @@ def batch_outcomes(occ: DataFrame, target: Target, batch_rows: int = DEFAULT_BAT
         F.count_if(F.col("__pass")).alias("rows_kept"),
         F.count_if(F.col("__pass") & bad).alias("__bad_rows"),
     ]
-    aggregates += [F.count_if(is_missing(F.col("__raw")[f"c{i}"], types[c])).alias(f"__m{i}")
-                   for i, c in enumerate(profile_columns)]
+    aggregates += profile._missing_aggregates(occ, profile_columns, prefix="__raw")
     outcomes = batching.batch_facts(loadform, batch_rows, aggregates)
     status = (F.when(F.col("rows_kept") == 0, F.lit(STATUS_EMPTY))
               .when(F.lit(misaligned), F.lit(STATUS_MISALIGNED))
