@@ -237,9 +237,10 @@ def quarantine_rejected_batches(spark: SparkSession, tables_dir: str,
     from tidewater.sinks import files as file_sinks
     occ = occurrences(spark, tables_dir)
     target = _target(spark, tables_dir, table)
-    outcomes = ingest.batch_outcomes(occ, target, batch_rows)
-    rows = ingest.quarantine_rows(cleaning.clean_occurrences(occ), outcomes, target, batch_rows)
     run_dir = ingest.new_run_dir(spark, "quarantine")
+    outcomes = ingest.materialize(ingest.batch_outcomes(occ, target, batch_rows),
+                                  f"{run_dir}/batches")
+    rows = ingest.quarantine_rows(cleaning.clean_occurrences(occ), outcomes, target, batch_rows)
     run_id = ingest.new_run_id()
     file_sinks.write_quarantine(rows.withColumn("run_id", F.lit(run_id).cast("bigint")), f"{run_dir}/quarantine",
                                 ["run_id", "batch_id"])
@@ -251,7 +252,9 @@ def failed_batch_sample(spark: SparkSession, tables_dir: str, table: str = "occu
     """First three loadable rows of each batch a load into ``table`` rejects."""
     from tidewater.plans import ingest
     occ = occurrences(spark, tables_dir)
-    outcomes = ingest.batch_outcomes(occ, _target(spark, tables_dir, table), batch_rows)
+    outcomes = ingest.materialize(
+        ingest.batch_outcomes(occ, _target(spark, tables_dir, table), batch_rows),
+        f"{ingest.new_run_dir(spark, 'failed-sample')}/batches")
     loadable = cleaning.drop_missing_coordinates(occ)
     return ingest.first_rows_of_rejected(loadable, outcomes, batch_rows)
 
@@ -263,9 +266,10 @@ def export_copy_files(spark: SparkSession, tables_dir: str, table: str = "occurr
     from tidewater.sinks import files as file_sinks
     occ = occurrences(spark, tables_dir)
     target = _target(spark, tables_dir, table)
-    outcomes = ingest.batch_outcomes(occ, target, batch_rows)
-    rows = ingest.loaded_rows(cleaning.clean_occurrences(occ), outcomes, target, batch_rows)
     run_dir = ingest.new_run_dir(spark, "export")
+    outcomes = ingest.materialize(ingest.batch_outcomes(occ, target, batch_rows),
+                                  f"{run_dir}/batches")
+    rows = ingest.loaded_rows(cleaning.clean_occurrences(occ), outcomes, target, batch_rows)
     return file_sinks.write_copy_files(rows, f"{run_dir}/{table}")
 
 

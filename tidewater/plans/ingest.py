@@ -146,7 +146,8 @@ def rows_of_batches(clean: DataFrame, outcomes: DataFrame, statuses: Sequence[st
     """Cleaned rows of the batches whose status is in ``statuses``, with batch_id and status.
 
     The per-batch table is filtered first, so the join side is as small as the
-    set of chosen batches, and it is broadcast only when counted small.
+    set of chosen batches; when ``outcomes`` was read from a written table the
+    planner broadcasts it only if its files are below the broadcast threshold.
     """
     chosen = (outcomes.where(F.col("status").isin(*statuses))
               .select("source_file", "file_batch", "batch_id", "status"))
@@ -314,9 +315,8 @@ def ingest(spark: SparkSession, occ: DataFrame, target: Target, target_path: str
     profile_columns = occ.columns
 
     # pass 1: one aggregation decides every batch and yields the null profile
-    batch_outcomes(occ, target, batch_rows, profile_columns).write.mode("overwrite") \
-        .parquet(outcomes_path)
-    outcomes = spark.read.parquet(outcomes_path)
+    outcomes = materialize(batch_outcomes(occ, target, batch_rows, profile_columns),
+                           outcomes_path)
     profile_from_outcomes(outcomes, profile_columns).write.mode("overwrite") \
         .parquet(profile_path)
 
@@ -355,6 +355,16 @@ def bootstrap_target(spark: SparkSession, occ: DataFrame, target_path: str) -> D
     return spark.createDataFrame(rows, "ordinal_position int, column_name string, spark_type string")
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a table of the run and read it back.
+
+    This cuts the lineage (a lost executor never recomputes the landing scan
+    for it) and gives the planner the table's real size for join decisions.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     from tidewater.session import new_run_folder
     return new_run_folder(spark, job)

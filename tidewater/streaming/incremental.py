@@ -6,6 +6,10 @@ micro-batch goes through the same rules as the batch load
 (:mod:`tidewater.plans.ingest`): batches never span files, so a micro-batch
 holding whole files decides exactly the outcomes the batch load decides.
 
+A micro-batch holds at most ``max_files_per_trigger`` files, so its
+per-batch outcome table (one row per batch of those files) is small and is
+brought to the driver to decide the micro-batch's status and metrics.
+
 Every write of a micro-batch is keyed by its epoch and replaces what that
 epoch wrote before: accepted rows go to ``<target>/epoch-<n>``, rejected rows
 to quarantine partitions ``(stream_id, epoch, batch_id)`` with dynamic
@@ -60,9 +64,8 @@ class StreamLoad:
         return spark.read.option("header", "true").csv(self.quarantine_path)
 
 
-def micro_batch_status(outcomes: DataFrame) -> str:
+def micro_batch_status(seen: set[str]) -> str:
     """Outcome of a micro-batch: loaded unless a batch was rejected (then its reason)."""
-    seen = {r["status"] for r in outcomes.select("status").distinct().collect()}
     if STATUS_MISALIGNED in seen:
         return STATUS_MISALIGNED
     if STATUS_FAILED in seen:
@@ -90,6 +93,7 @@ class _MicroBatchLoader:
         rows = df.persist()
         try:
             outcomes = ingest.batch_outcomes(rows, self.target, self.batch_rows).cache()
+            summary = outcomes.select("status", "rows_kept").collect()
             clean = cleaning.clean_occurrences(rows)
             ingest.loaded_rows(clean, outcomes, self.target, self.batch_rows) \
                 .write.mode("overwrite").parquet(f"{self.load.target_path}/epoch-{epoch_id:08d}")
@@ -98,9 +102,8 @@ class _MicroBatchLoader:
                         .withColumn("epoch", F.lit(epoch_id).cast("bigint")))
             files.write_quarantine(rejected, self.load.quarantine_path,
                                    ["stream_id", "epoch", "batch_id"])
-            kept = outcomes.where(F.col("status") != STATUS_EMPTY) \
-                .agg(F.sum("rows_kept")).first()[0] or 0
-            status = micro_batch_status(outcomes)
+            kept = sum(r["rows_kept"] for r in summary if r["status"] != STATUS_EMPTY)
+            status = micro_batch_status({r["status"] for r in summary})
             interval.stop()
             if kept > 0:
                 self._write_metrics(spark, epoch_id, status, int(kept), interval)
