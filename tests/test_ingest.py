@@ -195,3 +195,15 @@ def test_replayed_epoch_overwrites(spark, scratch):
     written = spark.read.parquet(f"{scratch}/w/core/epoch-00000000")
     assert written.count() == 7
     assert spark.read.option("header", "true").csv(f"{scratch}/w/q").count() == 1
+
+
+def test_batch_keys_survive_cleaning_of_file_names(spark, scratch):
+    # made-up landing file whose name holds a line break and a NUL
+    t0 = dt.datetime(2025, 7, 1)
+    rows = [_row("landing/odd\nname\x00.parquet", i, t0) for i in range(3)]
+    rows.append(_row("landing/odd\nname\x00.parquet", 3, t0, basisOfRecord=""))
+    df = spark.createDataFrame(rows, OCCURRENCE_SCHEMA)
+    result = ingest.ingest(spark, df, core_target(), f"{scratch}/core", scratch, batch_rows=2)
+    assert result.target(spark).count() == 2
+    quarantine = spark.read.option("header", "true").csv(result.quarantine_path)
+    assert quarantine.count() == 2

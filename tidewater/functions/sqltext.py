@@ -24,13 +24,17 @@ def sql_type(dtype: T.DataType) -> str:
 # ---------------------------------------------------------------- text hygiene
 
 def flatten_newlines(x: str) -> str:
-    """LF and CR each become one space."""
-    return f"translate({x}, concat(char(10), char(13)), '  ')"
+    """LF and CR each become one space.
+
+    ``replace`` searches bytes and returns a value without line breaks as it
+    is, which costs far less on long free text than rebuilding every string.
+    """
+    return f"replace(replace({x}, char(10), ' '), char(13), ' ')"
 
 
 def strip_nul(x: str) -> str:
     """NUL characters are deleted."""
-    return f"translate({x}, char(0), '')"
+    return f"replace({x}, char(0), '')"
 
 
 def decode_utf8(x: str) -> str:

@@ -10,14 +10,14 @@ from pyspark.sql import types as T
 _SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 
 
-def flatten_newlines(col: Column, chars: str = "\n\r") -> Column:
-    """Replace each character of ``chars`` (LF and CR by default) with one space."""
-    return F.translate(col, chars, " " * len(chars))
+def flatten_newlines(col: Column) -> Column:
+    """Replace each LF and each CR with one space."""
+    return F.replace(F.replace(col, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
 def strip_nul(col: Column) -> Column:
     """Delete every NUL (U+0000) character; database text columns reject it."""
-    return F.translate(col, "\u0000", "")
+    return F.replace(col, F.lit("\u0000"), F.lit(""))
 
 
 def decode_utf8(col: Column) -> Column:

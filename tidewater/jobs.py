@@ -240,7 +240,8 @@ def quarantine_rejected_batches(spark: SparkSession, tables_dir: str,
     run_dir = ingest.new_run_dir(spark, "quarantine")
     outcomes = ingest.materialize(ingest.batch_outcomes(occ, target, batch_rows),
                                   f"{run_dir}/batches")
-    rows = ingest.quarantine_rows(cleaning.clean_occurrences(occ), outcomes, target, batch_rows)
+    rows = ingest.quarantine_rows(ingest.keyed_clean(occ, batch_rows), outcomes, target,
+                                  batch_rows)
     run_id = ingest.new_run_id()
     file_sinks.write_quarantine(rows.withColumn("run_id", F.lit(run_id).cast("bigint")), f"{run_dir}/quarantine",
                                 ["run_id", "batch_id"])
@@ -269,7 +270,7 @@ def export_copy_files(spark: SparkSession, tables_dir: str, table: str = "occurr
     run_dir = ingest.new_run_dir(spark, "export")
     outcomes = ingest.materialize(ingest.batch_outcomes(occ, target, batch_rows),
                                   f"{run_dir}/batches")
-    rows = ingest.loaded_rows(cleaning.clean_occurrences(occ), outcomes, target, batch_rows)
+    rows = ingest.loaded_rows(ingest.keyed_clean(occ, batch_rows), outcomes, target, batch_rows)
     return file_sinks.write_copy_files(rows, f"{run_dir}/{table}")
 
 

@@ -83,28 +83,35 @@ def batch_outcomes(occ: DataFrame, target: Target, batch_rows: int = DEFAULT_BAT
     ``profile_columns`` also the wide missing counts ``__m<i>`` of the raw
     values of the batch before filtering (see ``profile.missing_counts``).
     """
-    clean_columns = cleaning.clean_occurrences(occ).columns
+    # cleaning keeps every column (only types change), so names are known from the input
+    clean_columns = occ.columns
     misaligned = bool(missing_target_columns(clean_columns, target.names))
     checked = [c for c in target.non_nullable if c in clean_columns]
     profile_columns = list(profile_columns or [])
 
-    # Raw values travel inside a struct, which the column repairs (top-level only) leave alone.
-    extra = [cleaning.coordinates_present(occ).alias("__pass")]
+    # Raw values travel inside structs, which the column repairs (top-level only) leave
+    # alone: the batch key and, for the profile, every profiled column.
+    extra = [cleaning.coordinates_present(occ).alias("__pass"),
+             F.struct("source_file", "file_row", "landed_at").alias("__key")]
     if profile_columns:
         extra.append(F.struct(*[F.col(f"`{c}`").alias(f"c{i}")
                                 for i, c in enumerate(profile_columns)]).alias("__raw"))
-    flagged = occ.select("*", *extra)
+    flagged = occ.select(*[F.col(f"`{c}`") for c in checked], *extra)
     loadform = cleaning.load_form(cleaning.repair_columns(flagged))
     bad = F.lit(False)
     for name in checked:
         bad = bad | F.col(f"`{name}`").isNull()
+    keyed = loadform.select(
+        F.col("__key.source_file").alias("source_file"), F.col("__key.file_row").alias("file_row"),
+        F.col("__key.landed_at").alias("landed_at"), "__pass", bad.alias("__bad"),
+        *(["__raw"] if profile_columns else []))
     aggregates: list[Column] = [
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("__pass")).alias("rows_kept"),
-        F.count_if(F.col("__pass") & bad).alias("__bad_rows"),
+        F.count_if(F.col("__pass") & F.col("__bad")).alias("__bad_rows"),
     ]
     aggregates += profile._missing_aggregates(occ, profile_columns, prefix="__raw")
-    outcomes = batching.batch_facts(loadform, batch_rows, aggregates)
+    outcomes = batching.batch_facts(keyed, batch_rows, aggregates)
     status = (F.when(F.col("rows_kept") == 0, F.lit(STATUS_EMPTY))
               .when(F.lit(misaligned), F.lit(STATUS_MISALIGNED))
               .when(F.col("__bad_rows") > 0, F.lit(STATUS_FAILED))
@@ -141,17 +148,36 @@ def row_accounting(outcomes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rows of chosen batches
 
+def with_batch_key(occ: DataFrame, batch_rows: int) -> DataFrame:
+    """Add ``__key``: the raw (source_file, file_batch) of each row, kept through cleaning."""
+    return occ.withColumn("__key", F.struct(
+        F.col("source_file"), batching.file_batch(batch_rows).alias("file_batch")))
+
+
+def keyed_clean(occ: DataFrame, batch_rows: int) -> DataFrame:
+    """Cleaned rows that still carry their raw batch key."""
+    return cleaning.clean_occurrences(with_batch_key(occ, batch_rows))
+
+
 def rows_of_batches(clean: DataFrame, outcomes: DataFrame, statuses: Sequence[str],
                     batch_rows: int) -> DataFrame:
     """Cleaned rows of the batches whose status is in ``statuses``, with batch_id and status.
 
-    The per-batch table is filtered first, so the join side is as small as the
+    Rows are matched on their raw batch key (``__key``, see :func:`keyed_clean`),
+    so cleaning the file name cannot move a row to another batch. The
+    per-batch table is filtered first, so the join side is as small as the
     set of chosen batches; when ``outcomes`` was read from a written table the
     planner broadcasts it only if its files are below the broadcast threshold.
     """
+    if "__key" not in clean.columns:
+        clean = with_batch_key(clean, batch_rows)
     chosen = (outcomes.where(F.col("status").isin(*statuses))
-              .select("source_file", "file_batch", "batch_id", "status"))
-    return batching.attach_batch_ids(clean, chosen, batch_rows, "inner")
+              .select(F.col("source_file").alias("__bk_file"),
+                      F.col("file_batch").alias("__bk_batch"), "batch_id", "status"))
+    keyed = clean.withColumn("__bk_file", F.col("__key.source_file")) \
+        .withColumn("__bk_batch", F.col("__key.file_batch"))
+    return keyed.join(chosen, ["__bk_file", "__bk_batch"], "inner") \
+        .drop("__bk_file", "__bk_batch", "__key")
 
 
 def loaded_rows(clean: DataFrame, outcomes: DataFrame, target: Target,
@@ -169,8 +195,9 @@ def quarantine_rows(clean: DataFrame, outcomes: DataFrame, target: Target,
     aligned, so it keeps every cleaned column.
     """
     rows = rows_of_batches(clean, outcomes, [STATUS_FAILED, STATUS_MISALIGNED], batch_rows)
-    misaligned = bool(missing_target_columns(clean.columns, target.names))
-    columns = clean.columns if misaligned else target.names
+    data_columns = [c for c in clean.columns if c != "__key"]
+    misaligned = bool(missing_target_columns(data_columns, target.names))
+    columns = data_columns if misaligned else target.names
     shaped = rows.select("batch_id", F.col("status").alias("reason"),
                          *[F.col(f"`{c}`") for c in columns])
     return cleaning.make_text_safe(shaped)
@@ -311,7 +338,7 @@ def ingest(spark: SparkSession, occ: DataFrame, target: Target, target_path: str
     outcomes_path = f"{run_dir}/batches"
     profile_path = f"{run_dir}/null_profile"
     quarantine_path = f"{run_dir}/quarantine"
-    clean = clean if clean is not None else cleaning.clean_occurrences(occ)
+    clean = clean if clean is not None else keyed_clean(occ, batch_rows)
     profile_columns = occ.columns
 
     # pass 1: one aggregation decides every batch and yields the null profile
@@ -320,7 +347,8 @@ def ingest(spark: SparkSession, occ: DataFrame, target: Target, target_path: str
     profile_from_outcomes(outcomes, profile_columns).write.mode("overwrite") \
         .parquet(profile_path)
 
-    created = create_target_if_absent(spark, target_path, target_schema(clean, target))
+    created = create_target_if_absent(spark, target_path,
+                                      target_schema(clean.drop("__key"), target))
 
     # pass 2: accepted rows to the target, rejected rows to quarantine
     interval = Interval().start()
@@ -395,7 +423,7 @@ def ingest_without_sparse_columns(spark: SparkSession, occ: DataFrame, table: st
     spark.createDataFrame([(c,) for c in dropped], "column_name string") \
         .write.mode("overwrite").parquet(f"{run_dir}/dropped_columns")
     kept = occ.select(*[F.col(f"`{c}`") for c in occ.columns if c not in set(dropped)])
-    clean = cleaning.clean_occurrences(kept)
-    target = Target.from_frame(clean, table)
+    clean = keyed_clean(kept, batch_rows)
+    target = Target.from_frame(clean.drop("__key"), table)
     return ingest(spark, kept, target, f"{run_dir}/{table}", run_dir, batch_rows,
                   metrics_path, clean=clean)

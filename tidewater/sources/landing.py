@@ -46,8 +46,20 @@ def validate_source(spark: SparkSession, path: str, suffix: str = ".parquet") ->
     raise NoSourceFilesError(f"no {suffix} files in landing source {path}")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over the session's cores when the input has fewer splits.
+
+    A landing file written as one row group is one input split, which would
+    leave every core but one idle. Large inputs already have many more splits
+    than cores and are returned unchanged, so no shuffle is added at scale.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_landing(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                 merge_schema: bool = False) -> DataFrame:
+                 merge_schema: bool = False, min_partitions: int | None = None) -> DataFrame:
     """Read every landing file under ``path`` as one table, after validating it."""
     validate_source(spark, path)
     reader = spark.read
@@ -55,7 +67,7 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType | None = N
         reader = reader.schema(schema)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
-    return reader.parquet(path)
+    return spread(reader.parquet(path), min_partitions)
 
 
 def require_rows(df: DataFrame, what: str = "landing data") -> None:

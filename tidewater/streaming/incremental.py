@@ -94,7 +94,7 @@ class _MicroBatchLoader:
         try:
             outcomes = ingest.batch_outcomes(rows, self.target, self.batch_rows).cache()
             summary = outcomes.select("status", "rows_kept").collect()
-            clean = cleaning.clean_occurrences(rows)
+            clean = ingest.keyed_clean(rows, self.batch_rows)
             ingest.loaded_rows(clean, outcomes, self.target, self.batch_rows) \
                 .write.mode("overwrite").parquet(f"{self.load.target_path}/epoch-{epoch_id:08d}")
             rejected = (ingest.quarantine_rows(clean, outcomes, self.target, self.batch_rows)
