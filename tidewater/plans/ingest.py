@@ -247,8 +247,14 @@ def read_target(spark: SparkSession, target_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- metrics
 
+def status_summary(outcomes: DataFrame) -> dict[str, tuple[int, int]]:
+    """Batches and kept rows per status: at most four rows, brought to the driver."""
+    rows = outcomes.groupBy("status").agg(F.count(F.lit(1)), F.sum("rows_kept")).collect()
+    return {r[0]: (int(r[1]), int(r[2] or 0)) for r in rows}
+
+
 def metrics_rows(outcomes: DataFrame, run_id: int, batch_rows: int, interval: Interval,
-                 first_seq: int) -> DataFrame:
+                 first_seq: int, total: int | None = None) -> DataFrame:
     """One metrics row per non-empty batch, in the log's schema.
 
     The load of all batches is one Spark job, so each batch is given the
@@ -257,7 +263,8 @@ def metrics_rows(outcomes: DataFrame, run_id: int, batch_rows: int, interval: In
     numbers continue the log in batch order (empty batches leave gaps).
     """
     measured = outcomes.where(F.col("status") != STATUS_EMPTY)
-    total = measured.agg(F.sum("rows_kept")).first()[0] or 0
+    if total is None:
+        total = measured.agg(F.sum("rows_kept")).first()[0] or 0
     ended = _dt.datetime.now().replace(tzinfo=None)
     seconds = F.lit(interval.seconds) * F.col("rows_kept") / F.lit(max(total, 1))
     return measured.select(
@@ -283,12 +290,17 @@ def next_seq(spark: SparkSession, metrics_path: str) -> int:
     return 0 if last is None else int(last) + 1
 
 
+def write_metrics(rows: DataFrame, metrics_path: str) -> None:
+    """Append metrics rows to the Parquet metrics log in its fixed schema."""
+    rows.select(*[F.col(f.name).cast(f.dataType) for f in METRICS_LOG_SCHEMA.fields]) \
+        .write.mode("append").parquet(metrics_path)
+
+
 def append_metrics(spark: SparkSession, rows: DataFrame, metrics_path: str) -> None:
     """Append a run's metrics rows to the Parquet metrics log; an empty run writes nothing."""
     if rows.isEmpty():
         return
-    rows.select(*[F.col(f.name).cast(f.dataType) for f in METRICS_LOG_SCHEMA.fields]) \
-        .write.mode("append").parquet(metrics_path)
+    write_metrics(rows, metrics_path)
 
 
 # ---------------------------------------------------------------- the whole load
@@ -349,18 +361,24 @@ def ingest(spark: SparkSession, occ: DataFrame, target: Target, target_path: str
 
     created = create_target_if_absent(spark, target_path,
                                       target_schema(clean.drop("__key"), target))
+    summary = status_summary(outcomes)
 
     # pass 2: accepted rows to the target, rejected rows to quarantine
     interval = Interval().start()
-    loaded_rows(clean, outcomes, target, batch_rows).write.mode("overwrite") \
-        .parquet(f"{target_path}/run-{run_id}")
-    rejected = quarantine_rows(clean, outcomes, target, batch_rows) \
-        .withColumn("run_id", F.lit(run_id).cast("bigint"))
-    files.write_quarantine(rejected, quarantine_path, ["run_id", "batch_id"])
+    if STATUS_LOADED in summary:
+        loaded_rows(clean, outcomes, target, batch_rows).write.mode("overwrite") \
+            .parquet(f"{target_path}/run-{run_id}")
+    if STATUS_FAILED in summary or STATUS_MISALIGNED in summary:
+        rejected = quarantine_rows(clean, outcomes, target, batch_rows) \
+            .withColumn("run_id", F.lit(run_id).cast("bigint"))
+        files.write_quarantine(rejected, quarantine_path, ["run_id", "batch_id"])
     interval.stop()
 
-    append_metrics(spark, metrics_rows(outcomes, run_id, batch_rows, interval,
-                                       next_seq(spark, metrics_path)), metrics_path)
+    measured = sum(kept for status, (_, kept) in summary.items() if status != STATUS_EMPTY)
+    if any(status != STATUS_EMPTY for status in summary):
+        rows = metrics_rows(outcomes, run_id, batch_rows, interval,
+                            next_seq(spark, metrics_path), measured)
+        write_metrics(rows, metrics_path)
     return LoadResult(run_id, target_path, run_dir, metrics_path, quarantine_path,
                       outcomes_path, profile_path, created)
 

@@ -38,7 +38,7 @@ from tidewater.schema import (
     STATUS_LOADED, STATUS_MISALIGNED,
 )
 from tidewater.sinks import files
-from tidewater.sources.landing import validate_source
+from tidewater.sources.landing import spread, validate_source
 
 
 @dataclass
@@ -90,20 +90,23 @@ class _MicroBatchLoader:
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
         interval = Interval().start()
-        rows = df.persist()
+        rows = spread(df).persist()
         try:
             outcomes = ingest.batch_outcomes(rows, self.target, self.batch_rows).cache()
-            summary = outcomes.select("status", "rows_kept").collect()
+            summary = ingest.status_summary(outcomes)
             clean = ingest.keyed_clean(rows, self.batch_rows)
-            ingest.loaded_rows(clean, outcomes, self.target, self.batch_rows) \
-                .write.mode("overwrite").parquet(f"{self.load.target_path}/epoch-{epoch_id:08d}")
-            rejected = (ingest.quarantine_rows(clean, outcomes, self.target, self.batch_rows)
-                        .withColumn("stream_id", F.lit(self.load.stream_id).cast("bigint"))
-                        .withColumn("epoch", F.lit(epoch_id).cast("bigint")))
-            files.write_quarantine(rejected, self.load.quarantine_path,
-                                   ["stream_id", "epoch", "batch_id"])
-            kept = sum(r["rows_kept"] for r in summary if r["status"] != STATUS_EMPTY)
-            status = micro_batch_status({r["status"] for r in summary})
+            target_dir = f"{self.load.target_path}/epoch-{epoch_id:08d}"
+            if STATUS_LOADED in summary:
+                ingest.loaded_rows(clean, outcomes, self.target, self.batch_rows) \
+                    .write.mode("overwrite").parquet(target_dir)
+            if STATUS_FAILED in summary or STATUS_MISALIGNED in summary:
+                rejected = (ingest.quarantine_rows(clean, outcomes, self.target, self.batch_rows)
+                            .withColumn("stream_id", F.lit(self.load.stream_id).cast("bigint"))
+                            .withColumn("epoch", F.lit(epoch_id).cast("bigint")))
+                files.write_quarantine(rejected, self.load.quarantine_path,
+                                       ["stream_id", "epoch", "batch_id"])
+            kept = sum(k for status, (_, k) in summary.items() if status != STATUS_EMPTY)
+            status = micro_batch_status(set(summary))
             interval.stop()
             if kept > 0:
                 self._write_metrics(spark, epoch_id, status, int(kept), interval)
