@@ -34,6 +34,10 @@ CASES = [
     (jobs.throughput_smoothing_report, metrics_sql.THROUGHPUT_SMOOTHING_REPORT_SQL),
     (jobs.validate_metrics_log, metrics_sql.VALIDATE_METRICS_LOG_SQL),
     (jobs.throughput_per_minute_stream, metrics_sql.THROUGHPUT_PER_MINUTE_SQL),
+    (jobs.cpu_vs_throughput, metrics_sql.CPU_VS_THROUGHPUT_SQL),
+    (jobs.metrics_by_time, metrics_sql.METRICS_BY_TIME_SQL),
+    (jobs.memory_series, metrics_sql.MEMORY_SERIES_SQL),
+    (jobs.batch_time_series, metrics_sql.BATCH_TIME_SERIES_SQL),
 ]
 
 

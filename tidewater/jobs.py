@@ -480,3 +480,27 @@ def geometry_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose geometry bytes are present but cannot be decoded."""
     from tidewater.operators import rejects
     return rejects.geometry_parse_failures(occurrences(spark, tables_dir))
+
+
+def cpu_vs_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU reading against throughput per batch (the scatter series of the report)."""
+    from tidewater.operators import metrics
+    return metrics.cpu_vs_throughput_series(metrics_log(spark, tables_dir))
+
+
+def metrics_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics log in time order with parsed timestamps."""
+    from tidewater.operators import metrics
+    return metrics.metrics_by_time(metrics_log(spark, tables_dir))
+
+
+def memory_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Memory in use over time (the memory series of the report)."""
+    from tidewater.operators import metrics
+    return metrics.memory_series(metrics_log(spark, tables_dir))
+
+
+def batch_time_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processing time per batch number (the batch-time series of the report)."""
+    from tidewater.operators import metrics
+    return metrics.batch_time_series(metrics_log(spark, tables_dir))

@@ -76,6 +76,36 @@ def cpu_vs_throughput(log: DataFrame) -> DataFrame:
     return positive_throughput(complete)
 
 
+def cpu_vs_throughput_series(log: DataFrame) -> DataFrame:
+    """seq, CPU reading and throughput of every batch with both readings and positive throughput."""
+    return cpu_vs_throughput(log).select("seq", "cpu_usage", "rows_per_second")
+
+
+def metrics_by_time(log: DataFrame) -> DataFrame:
+    """The log with parsed timestamps, sorted by time (NULL last) then seq.
+
+    ``orderBy`` is a range-partitioned sort, so no task holds the whole log.
+    """
+    return with_parsed_time(log).orderBy(F.col("timestamp").asc_nulls_last(), "seq")
+
+
+def memory_series(log: DataFrame) -> DataFrame:
+    """Memory in use over time for batches with positive throughput, in time order."""
+    return metrics_by_time(positive_throughput(log)).select("seq", "timestamp", "memory_mb")
+
+
+def batch_time_series(log: DataFrame) -> DataFrame:
+    """Processing time per batch number (position in time order before filtering).
+
+    Batches without positive throughput leave gaps in the numbers.
+    """
+    rows = with_parsed_time(log).select("seq", "timestamp", "rows_per_second",
+                                        "processing_time")
+    numbered = ordering.global_position(rows, [F.col("timestamp").asc_nulls_last(), F.col("seq")],
+                                        "batch_number")
+    return positive_throughput(numbered).select("batch_number", "seq", "processing_time")
+
+
 def cpu_throughput_correlation(log: DataFrame) -> DataFrame:
     """n and Pearson r of cpu_usage with rows_per_second; r NULL when undefined."""
     pairs = cpu_vs_throughput(log)

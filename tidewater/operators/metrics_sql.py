@@ -223,3 +223,26 @@ UNION ALL SELECT seq, 'bad_rate' FROM p
     AND abs(rows_per_second - expected) > 1e-6 * greatest(abs(rows_per_second), abs(expected))
 UNION ALL SELECT seq, 'clock_back' FROM p WHERE ts < prev_ts
 """
+
+CPU_VS_THROUGHPUT_SQL = f"""
+SELECT seq, cpu_usage, rows_per_second FROM metrics_log
+WHERE cpu_usage IS NOT NULL AND NOT (lower(CAST(cpu_usage AS VARCHAR)) IN ('nan', '-nan'))
+  AND {_POSITIVE_RPS}
+"""
+
+METRICS_BY_TIME_SQL = f"""
+SELECT seq, run_id, batch_id, status, {_PARSED_TS} AS timestamp, processing_time,
+       rows_processed, rows_per_second, cpu_usage, batch_size, memory_mb
+FROM metrics_log
+"""
+
+MEMORY_SERIES_SQL = f"""
+SELECT seq, {_PARSED_TS} AS timestamp, memory_mb FROM metrics_log WHERE {_POSITIVE_RPS}
+"""
+
+BATCH_TIME_SERIES_SQL = f"""
+WITH n AS (SELECT seq, rows_per_second, processing_time,
+                  row_number() OVER (ORDER BY {_PARSED_TS} NULLS LAST, seq) - 1 AS batch_number
+           FROM metrics_log)
+SELECT batch_number, seq, processing_time FROM n WHERE {_POSITIVE_RPS}
+"""
