@@ -107,7 +107,7 @@ def test_timestamps(spark):
 def test_float_text_round_trips(spark):
     values = [6.5, 3.0, 1e20, 1e-5, -8.25, 0.1, 123456789012.5, float("nan"), 2.5e-7, 1.0e22]
     df = spark.createDataFrame([(v,) for v in values], "d double")
-    got = [r[0] for r in df.select(float_text(F.col("d"))).collect()]
+    got = [r[0] for r in df.select(float_text("d")).collect()]
     assert got[:3] == ["6.5", "3", "100000000000000000000"]
     assert got[7] == "NaN"
     for text, value in zip(got, values):

@@ -134,3 +134,45 @@ def test_upsert_in_passes_equals_one_pass(spark, sf_small, scratch):
     two = merge.merge_by_key(spark, first, os.path.join(scratch, "two"))
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
     assert one.count() == occ.select("id").distinct().count()
+
+
+def _whole_by_decimal(value):
+    """Independent statement of the integer rule, with exact decimal arithmetic."""
+    import decimal
+    import math
+    import re
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if math.isnan(value) or math.isinf(value) or value != int(value):
+            return None
+        whole = int(value)
+    elif isinstance(value, int):
+        return value
+    else:
+        text = value.strip(" ")
+        if not re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?", text):
+            return None
+        exact = decimal.Decimal(text)
+        if exact != exact.to_integral_value():
+            return None
+        whole = int(exact)
+    return whole if -2 ** 63 <= whole < 2 ** 63 else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_integer_rule_against_brute_force(spark, data_root, folder):
+    from tidewater.schema import INTEGER_COLUMNS
+    tables = os.path.join(data_root, folder)
+    raw = jobs.occurrences(spark, tables).select("source_file", "file_row", *INTEGER_COLUMNS)
+    repaired = jobs.coerce_integers(spark, tables).select("source_file", "file_row",
+                                                          *INTEGER_COLUMNS)
+    want = sorted(tuple([r[0], r[1]] + [_whole_by_decimal(v) for v in r[2:]])
+                  for r in raw.collect())
+    got = sorted(tuple(r) for r in repaired.collect())
+    assert got == want
+    rejects = {(r["source_file"], r["file_row"], r["column_name"]) for r in
+               jobs.integer_coercion_rejects(spark, tables).collect()}
+    expected = {(r["source_file"], r["file_row"], c) for r in raw.collect()
+                for c in INTEGER_COLUMNS if r[c] is not None and _whole_by_decimal(r[c]) is None}
+    assert rejects == expected

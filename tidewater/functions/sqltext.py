@@ -56,6 +56,32 @@ def is_missing(x: str, dtype: T.DataType) -> str:
     return f"({x} IS NULL)"
 
 
+# The JVM's exponent spelling of a double: sign, leading digit, fraction, exponent.
+_SCIENTIFIC = "^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$"
+
+
+def double_text(x: str) -> str:
+    """A double as the shortest decimal that reads back to it, in plain notation.
+
+    The JVM spells large and small values with an exponent (``1.0E20``); the
+    decimal point is moved instead, and a trailing ``.0`` is dropped, so 6.5
+    gives ``6.5``, 3.0 gives ``3`` and NaN gives ``NaN``.
+    """
+    s = f"CAST(CAST({x} AS DOUBLE) AS STRING)"
+    p = f"'{_SCIENTIFIC}'"
+    digits = (f"concat(regexp_extract({s}, {p}, 2), "
+              f"regexp_replace(regexp_extract({s}, {p}, 3), '0+$', ''))")
+    point = f"(CAST(regexp_extract({s}, {p}, 4) AS INT) + 1)"
+    expanded = (f"CASE WHEN {point} >= length({digits}) "
+                f"THEN concat({digits}, repeat('0', {point} - length({digits}))) "
+                f"WHEN {point} <= 0 THEN concat('0.', repeat('0', -{point}), {digits}) "
+                f"ELSE concat(substring({digits}, 1, {point}), '.', "
+                f"substring({digits}, {point} + 1)) END")
+    plain = (f"CASE WHEN {s} RLIKE {p} THEN concat(regexp_extract({s}, {p}, 1), {expanded}) "
+             f"ELSE {s} END")
+    return f"regexp_replace({plain}, '[.]0$', '')"
+
+
 # ---------------------------------------------------------------- whole numbers
 
 # sign, integer digits, fraction digits, exponent of a decimal number

@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The JVM's exponent spelling of a double: sign, leading digit, fraction, exponent.
-_SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+from tidewater.functions import sqltext
 
 
 def flatten_newlines(col: Column) -> Column:
@@ -35,26 +34,6 @@ def empty_to_null(col: Column) -> Column:
     return F.nullif(col, F.lit(""))
 
 
-def float_text(col: Column) -> Column:
-    """A double as the shortest decimal that reads back to it, in plain notation.
-
-    The JVM spells large and small values with an exponent (``1.0E20``); this
-    moves the decimal point instead and drops a trailing ``.0``, so 6.5 gives
-    ``6.5``, 3.0 gives ``3`` and NaN gives ``NaN``.
-    """
-    s = col.cast("double").cast("string")
-    mantissa = F.regexp_extract(s, _SCIENTIFIC, 0)
-    sign = F.regexp_extract(s, _SCIENTIFIC, 1)
-    lead = F.regexp_extract(s, _SCIENTIFIC, 2)
-    tail = F.regexp_replace(F.regexp_extract(s, _SCIENTIFIC, 3), "0+$", "")
-    exponent = F.regexp_extract(s, _SCIENTIFIC, 4).try_cast("int")
-    digits = F.concat(lead, tail)
-    point = exponent + 1  # digits before the decimal point
-    expanded = (
-        F.when(point >= F.length(digits),
-               F.concat(digits, F.repeat(F.lit("0"), point - F.length(digits))))
-        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
-                            F.substring(digits, point + 1, F.length(digits)))))
-    plain = F.when(mantissa != "", F.concat(sign, expanded)).otherwise(s)
-    return F.regexp_replace(plain, r"\.0$", "")
+def float_text(column: str) -> Column:
+    """The named double column as the shortest round-trip decimal in plain notation."""
+    return F.expr(sqltext.double_text(sqltext.ident(column)))
