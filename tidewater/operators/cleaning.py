@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tidewater.functions import sqltext as sql
 from tidewater.functions.geometry import geometry_wkt
 from tidewater.schema import GEOMETRY_COLUMN, INTEGER_COLUMNS, REQUIRED_COLUMNS
+from tidewater.sources.landing import spread
 
 
 class MissingColumnsError(ValueError):
@@ -61,9 +62,10 @@ def drop_missing_coordinates(df: DataFrame,
     """Keep rows whose coordinates are all present; no range check (999 stays).
 
     Written as ``IS NOT NULL`` plus ``NOT isnan`` so the NULL part reaches the
-    Parquet scan as a pushed filter.
+    Parquet scan as a pushed filter; the kept rows are then spread over the
+    cores when the input has fewer splits than cores (see ``sources.spread``).
     """
-    return df.where(coordinates_present(df, required))
+    return spread(df.where(coordinates_present(df, required)))
 
 
 def coerce_integers(df: DataFrame, columns: Iterable[str] = INTEGER_COLUMNS,

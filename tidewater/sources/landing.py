@@ -52,14 +52,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A landing file written as one row group is one input split, which would
     leave every core but one idle. Large inputs already have many more splits
     than cores and are returned unchanged, so no shuffle is added at scale.
-    Filters and column pruning still reach the scan below the repartition.
+    Spark does not push filters through a repartition, so callers apply it
+    after their filters and column selection.
     """
+    if df.isStreaming:
+        return df  # each micro-batch is spread when it is processed
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                 merge_schema: bool = False, min_partitions: int | None = None) -> DataFrame:
+                 merge_schema: bool = False) -> DataFrame:
     """Read every landing file under ``path`` as one table, after validating it."""
     validate_source(spark, path)
     reader = spark.read
@@ -67,7 +70,7 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType | None = N
         reader = reader.schema(schema)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
-    return spread(reader.parquet(path), min_partitions)
+    return reader.parquet(path)
 
 
 def require_rows(df: DataFrame, what: str = "landing data") -> None:
