@@ -24,6 +24,11 @@ def occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_landing(spark, table_path(tables_dir, "occurrence"))
 
 
+def spread_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing rows spread over the cores, for row-wise jobs that apply no filter."""
+    return landing.spread(occurrences(spark, tables_dir))
+
+
 def target_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return targets.read_target_catalog(spark, table_path(tables_dir, "target_column"))
 
@@ -55,27 +60,27 @@ def drop_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_integers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records with the 21 integer-like columns repaired to bigint."""
-    return cleaning.coerce_integers(occurrences(spark, tables_dir))
+    return cleaning.coerce_integers(spread_occurrences(spark, tables_dir))
 
 
 def flatten_newlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records with line breaks in text replaced by spaces."""
-    return cleaning.flatten_newlines(occurrences(spark, tables_dir))
+    return cleaning.flatten_newlines(spread_occurrences(spark, tables_dir))
 
 
 def strip_nul(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records with NUL characters removed from text."""
-    return cleaning.strip_nul(occurrences(spark, tables_dir))
+    return cleaning.strip_nul(spread_occurrences(spark, tables_dir))
 
 
 def nan_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records with float NaN turned into NULL."""
-    return cleaning.nan_to_null(occurrences(spark, tables_dir))
+    return cleaning.nan_to_null(spread_occurrences(spark, tables_dir))
 
 
 def empty_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records in bulk-load form: empty strings and NaN as NULL."""
-    return cleaning.empty_to_null(occurrences(spark, tables_dir))
+    return cleaning.empty_to_null(spread_occurrences(spark, tables_dir))
 
 
 def make_text_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,8 +248,8 @@ def quarantine_rejected_batches(spark: SparkSession, tables_dir: str,
     rows = ingest.quarantine_rows(ingest.keyed_clean(occ, batch_rows), outcomes, target,
                                   batch_rows)
     run_id = ingest.new_run_id()
-    file_sinks.write_quarantine(rows.withColumn("run_id", F.lit(run_id).cast("bigint")), f"{run_dir}/quarantine",
-                                ["run_id", "batch_id"])
+    file_sinks.write_quarantine(rows.withColumn("run_id", F.lit(run_id).cast("bigint")),
+                                f"{run_dir}/quarantine", ["run_id", "batch_id"], replace=False)
     return rows
 
 
@@ -305,7 +310,8 @@ def dedupe_metrics_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidewater.operators import metrics
     from tidewater.plans import ingest
     out = f"{ingest.new_run_dir(spark, 'metrics-dedupe')}/metrics_log"
-    metrics.replays_removed(metrics_log(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    metrics.replays_removed(metrics_log(spark, tables_dir)).write.mode("errorifexists") \
+        .parquet(out)
     return spark.read.parquet(out)
 
 
@@ -317,11 +323,11 @@ def validate_metrics_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = metrics_log(spark, tables_dir)
     run_dir = ingest.new_run_dir(spark, "metrics-validate")
     issues = metrics.validate_metrics_log(log)
-    issues.write.mode("overwrite").parquet(f"{run_dir}/issues")
+    issues.write.mode("errorifexists").parquet(f"{run_dir}/issues")
     issues = spark.read.parquet(f"{run_dir}/issues")
     flagged = issues.groupBy("seq").agg(F.sort_array(F.collect_set("issue")).alias("issues"))
     metrics.replays_removed(log).join(flagged, "seq", "inner") \
-        .write.mode("overwrite").parquet(f"{run_dir}/set_aside")
+        .write.mode("errorifexists").parquet(f"{run_dir}/set_aside")
     return issues
 
 

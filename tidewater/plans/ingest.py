@@ -356,7 +356,7 @@ def ingest(spark: SparkSession, occ: DataFrame, target: Target, target_path: str
     # pass 1: one aggregation decides every batch and yields the null profile
     outcomes = materialize(batch_outcomes(occ, target, batch_rows, profile_columns),
                            outcomes_path)
-    profile_from_outcomes(outcomes, profile_columns).write.mode("overwrite") \
+    profile_from_outcomes(outcomes, profile_columns).write.mode("errorifexists") \
         .parquet(profile_path)
 
     created = create_target_if_absent(spark, target_path,
@@ -366,12 +366,12 @@ def ingest(spark: SparkSession, occ: DataFrame, target: Target, target_path: str
     # pass 2: accepted rows to the target, rejected rows to quarantine
     interval = Interval().start()
     if STATUS_LOADED in summary:
-        loaded_rows(clean, outcomes, target, batch_rows).write.mode("overwrite") \
+        loaded_rows(clean, outcomes, target, batch_rows).write.mode("errorifexists") \
             .parquet(f"{target_path}/run-{run_id}")
     if STATUS_FAILED in summary or STATUS_MISALIGNED in summary:
         rejected = quarantine_rows(clean, outcomes, target, batch_rows) \
             .withColumn("run_id", F.lit(run_id).cast("bigint"))
-        files.write_quarantine(rejected, quarantine_path, ["run_id", "batch_id"])
+        files.write_quarantine(rejected, quarantine_path, ["run_id", "batch_id"], replace=False)
     interval.stop()
 
     measured = sum(kept for status, (_, kept) in summary.items() if status != STATUS_EMPTY)
@@ -407,7 +407,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     This cuts the lineage (a lost executor never recomputes the landing scan
     for it) and gives the planner the table's real size for join decisions.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -435,11 +435,11 @@ def ingest_without_sparse_columns(spark: SparkSession, occ: DataFrame, table: st
     """
     require_rows(occ)
     whole = profile.null_profile(occ)
-    whole.write.mode("overwrite").parquet(f"{run_dir}/null_profile_before_drop")
+    whole.write.mode("errorifexists").parquet(f"{run_dir}/null_profile_before_drop")
     whole = spark.read.parquet(f"{run_dir}/null_profile_before_drop")
     dropped = profile.sparse_columns(whole, threshold)
     spark.createDataFrame([(c,) for c in dropped], "column_name string") \
-        .write.mode("overwrite").parquet(f"{run_dir}/dropped_columns")
+        .write.mode("errorifexists").parquet(f"{run_dir}/dropped_columns")
     kept = occ.select(*[F.col(f"`{c}`") for c in occ.columns if c not in set(dropped)])
     clean = keyed_clean(kept, batch_rows)
     target = Target.from_frame(clean.drop("__key"), table)

@@ -47,5 +47,5 @@ def merge_by_key(spark: SparkSession, incoming: DataFrame, target: str, key: str
     base = spark.read.parquet(f"{target}/{found[-1]}") if found else None
     number = int(found[-1].removeprefix(_VERSION)) + 1 if found else 1
     out = f"{target}/{_VERSION}{number:06d}"
-    upsert_by_key(base, incoming, key, order).write.mode("overwrite").parquet(out)
+    upsert_by_key(base, incoming, key, order).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

@@ -40,8 +40,8 @@ def run_throughput_per_minute(spark: SparkSession, log_dir: str, work_dir: str,
                               max_files_per_trigger: int = 1) -> DataFrame:
     """Run the aggregation over every log file in ``log_dir`` and return the final windows.
 
-    Each micro-batch overwrites ``work_dir/windows`` with the complete result,
-    so the folder always holds the windows of everything read so far.
+    Each micro-batch writes the complete result so far to its own epoch
+    folder under ``work_dir/windows``; the newest finished one is returned.
     """
     provider = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(provider, "").endswith("HDFSBackedStateStoreProvider"):
@@ -53,11 +53,21 @@ def run_throughput_per_minute(spark: SparkSession, log_dir: str, work_dir: str,
     out = f"{work_dir}/windows"
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        # each epoch holds the complete result so far; a replay rewrites only its own folder
+        batch.write.mode("overwrite").parquet(f"{out}/epoch-{epoch_id:08d}")
 
     query = (per_minute_windows(stream).writeStream.outputMode("complete")
              .foreachBatch(publish)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(out)
+    return latest_windows(spark, out)
+
+
+def latest_windows(spark: SparkSession, out: str) -> DataFrame:
+    """The complete result of the newest finished epoch."""
+    from tidewater.sources.landing import _hadoop_path
+    hpath, fs = _hadoop_path(spark, out)
+    done = sorted(s.getPath().getName() for s in fs.listStatus(hpath)
+                  if fs.exists(s.getPath().suffix("/_SUCCESS")))
+    return spark.read.parquet(f"{out}/{done[-1]}")
