@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 # Largest row count of a derived table that is broadcast to every task. Tables
 # with one row per batch, run or file stay far below it on ordinary loads; a
 # larger one falls back to a shuffle join, which adaptive execution can still
 # turn into a broadcast at run time when its measured size allows.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The table is counted first, so the bound is proven on the data rather than
-    assumed; it is cached so the count and the join read it once.
+    The table is checkpointed to ``spark.checkpoint.dir`` and then counted, so
+    the bound is proven on the data rather than assumed, the count and the
+    join read the same materialized rows, and no executor memory stays pinned.
     """
-    small = small.cache()
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint(eager=True)
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 
