@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from tidewater.functions import sqltext as sql
 from tidewater.schema import DEFAULT_NULL_THRESHOLD, REQUIRED_COLUMNS
-from tidewater.sources.landing import spread
 
 _ROWS = "__rows"
 
@@ -50,7 +49,6 @@ def missing_counts(df: DataFrame, by: Sequence[str] = (),
     """Wide per-group counts: the ``by`` keys, ``__rows`` and ``__m<i>`` per column."""
     columns = list(columns if columns is not None else [c for c in df.columns if c not in by])
     aggs = [F.count(F.lit(1)).alias(_ROWS), *_missing_aggregates(df, columns)]
-    df = spread(df.select(*[F.col(sql.ident(c)) for c in dict.fromkeys([*by, *columns])]))
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
