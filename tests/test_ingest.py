@@ -207,3 +207,19 @@ def test_batch_keys_survive_cleaning_of_file_names(spark, scratch):
     assert result.target(spark).count() == 2
     quarantine = spark.read.option("header", "true").csv(result.quarantine_path)
     assert quarantine.count() == 2
+
+
+def test_metrics_csv_round_trip(spark, sf_small, scratch):
+    from tidewater import jobs
+    from tidewater.sources import scan_metrics
+    log = jobs.metrics_log(spark, sf_small)
+    first, second = log.randomSplit([0.5, 0.5], seed=1)
+    ingest.append_metrics_csv(first, f"{scratch}/metrics_csv")
+    ingest.append_metrics_csv(second, f"{scratch}/metrics_csv")
+    from_csv = scan_metrics(spark, f"{scratch}/metrics_csv", fmt="csv")
+    from_parquet = jobs.scan_metrics(spark, sf_small)
+    assert from_csv.schema == from_parquet.schema
+    assert from_csv.exceptAll(from_parquet).count() == 0
+    assert from_parquet.exceptAll(from_csv).count() == 0
+    with pytest.raises(Exception):
+        scan_metrics(spark, f"{scratch}/absent.csv")

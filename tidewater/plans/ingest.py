@@ -296,6 +296,15 @@ def write_metrics(rows: DataFrame, metrics_path: str) -> None:
         .write.mode("append").parquet(metrics_path)
 
 
+def append_metrics_csv(rows: DataFrame, metrics_path: str) -> None:
+    """Append metrics rows to a CSV metrics log (each new file carries the header).
+
+    ``sources.scan_metrics`` reads such a log back with its fixed schema.
+    """
+    rows.select(*[F.col(f.name).cast(f.dataType) for f in METRICS_LOG_SCHEMA.fields]) \
+        .write.mode("append").options(**files.QUARANTINE_CSV_OPTIONS).csv(metrics_path)
+
+
 def append_metrics(spark: SparkSession, rows: DataFrame, metrics_path: str) -> None:
     """Append a run's metrics rows to the Parquet metrics log; an empty run writes nothing."""
     if rows.isEmpty():
