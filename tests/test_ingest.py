@@ -6,7 +6,6 @@ import csv
 import datetime as dt
 import io
 import os
-import time
 
 import pytest
 from pyspark.sql import functions as F

@@ -246,7 +246,7 @@ def quarantine_rejected_batches(spark: SparkSession, tables_dir: str,
     outcomes = ingest.materialize(ingest.batch_outcomes(occ, target, batch_rows),
                                   f"{run_dir}/batches")
     rows = ingest.quarantine_rows(ingest.keyed_clean(occ, batch_rows), outcomes, target,
-                                  batch_rows)
+                                  batch_rows, ingest.status_summary(outcomes))
     run_id = ingest.new_run_id()
     file_sinks.write_quarantine(rows.withColumn("run_id", F.lit(run_id).cast("bigint")),
                                 f"{run_dir}/quarantine", ["run_id", "batch_id"], replace=False)
@@ -275,7 +275,8 @@ def export_copy_files(spark: SparkSession, tables_dir: str, table: str = "occurr
     run_dir = ingest.new_run_dir(spark, "export")
     outcomes = ingest.materialize(ingest.batch_outcomes(occ, target, batch_rows),
                                   f"{run_dir}/batches")
-    rows = ingest.loaded_rows(ingest.keyed_clean(occ, batch_rows), outcomes, target, batch_rows)
+    rows = ingest.loaded_rows(ingest.keyed_clean(occ, batch_rows), outcomes, target, batch_rows,
+                              ingest.status_summary(outcomes))
     return file_sinks.write_copy_files(rows, f"{run_dir}/{table}")
 
 

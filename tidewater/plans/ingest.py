@@ -34,6 +34,7 @@ from tidewater.functions.stamps import iso_text
 from tidewater.operators import batches as batching
 from tidewater.operators import cleaning, profile
 from tidewater.operators.alignment import missing_target_columns
+from tidewater.operators.joins import BROADCAST_ROW_LIMIT
 from tidewater.plans.measure import Interval, memory_used_mb
 from tidewater.schema import (
     DEFAULT_BATCH_ROWS, METRICS_LOG_SCHEMA, STATUS_EMPTY, STATUS_FAILED, STATUS_LOADED,
@@ -41,7 +42,7 @@ from tidewater.schema import (
 )
 from tidewater.sinks import files
 from tidewater.sources.landing import require_rows
-from tidewater.sources.targets import CATALOG_SPARK_TYPES, target_contract
+from tidewater.sources.targets import CATALOG_SPARK_TYPES
 
 
 @dataclass
@@ -159,42 +160,76 @@ def keyed_clean(occ: DataFrame, batch_rows: int) -> DataFrame:
     return cleaning.clean_occurrences(with_batch_key(occ, batch_rows))
 
 
+REJECTED = (STATUS_FAILED, STATUS_MISALIGNED)
+
+
+def _chosen_batches(outcomes: DataFrame, statuses: Sequence[str], known_count: int | None):
+    chosen = (outcomes.where(F.col("status").isin(*statuses))
+              .select(F.col("source_file").alias("__bk_file"),
+                      F.col("file_batch").alias("__bk_batch"), "batch_id", "status"))
+    if known_count is not None and known_count <= BROADCAST_ROW_LIMIT:
+        return F.broadcast(chosen)
+    return chosen
+
+
+def _with_join_key(clean: DataFrame, batch_rows: int) -> DataFrame:
+    if "__key" not in clean.columns:
+        clean = with_batch_key(clean, batch_rows)
+    return clean.withColumn("__bk_file", F.col("__key.source_file")) \
+        .withColumn("__bk_batch", F.col("__key.file_batch"))
+
+
 def rows_of_batches(clean: DataFrame, outcomes: DataFrame, statuses: Sequence[str],
-                    batch_rows: int) -> DataFrame:
+                    batch_rows: int, known_count: int | None = None) -> DataFrame:
     """Cleaned rows of the batches whose status is in ``statuses``, with batch_id and status.
 
     Rows are matched on their raw batch key (``__key``, see :func:`keyed_clean`),
     so cleaning the file name cannot move a row to another batch. The
-    per-batch table is filtered first, so the join side is as small as the
-    set of chosen batches; when ``outcomes`` was read from a written table the
-    planner broadcasts it only if its files are below the broadcast threshold.
+    per-batch table is filtered first, so the join side holds only the chosen
+    batches; with ``known_count`` (their number, from :func:`status_summary`)
+    within the broadcast bound it is broadcast and the rows are not shuffled.
     """
-    if "__key" not in clean.columns:
-        clean = with_batch_key(clean, batch_rows)
-    chosen = (outcomes.where(F.col("status").isin(*statuses))
-              .select(F.col("source_file").alias("__bk_file"),
-                      F.col("file_batch").alias("__bk_batch"), "batch_id", "status"))
-    keyed = clean.withColumn("__bk_file", F.col("__key.source_file")) \
-        .withColumn("__bk_batch", F.col("__key.file_batch"))
-    return keyed.join(chosen, ["__bk_file", "__bk_batch"], "inner") \
+    chosen = _chosen_batches(outcomes, statuses, known_count)
+    return _with_join_key(clean, batch_rows).join(chosen, ["__bk_file", "__bk_batch"], "inner") \
+        .drop("__bk_file", "__bk_batch", "__key")
+
+
+def rows_of_accepted_batches(clean: DataFrame, outcomes: DataFrame, batch_rows: int,
+                             summary: dict[str, tuple[int, int]]) -> DataFrame:
+    """Cleaned rows of loaded batches, found without joining the whole batch table.
+
+    Every cleaned row passed the coordinate filter, so its batch is not empty:
+    it loads unless its batch was rejected. With no rejected batch that needs
+    no join at all; otherwise the rows are anti-joined with the rejected
+    batches only, broadcast when their known number is within the bound.
+    """
+    rejected = sum(summary.get(status, (0, 0))[0] for status in REJECTED)
+    if rejected == 0:
+        return clean.drop("__key") if "__key" in clean.columns else clean
+    chosen = _chosen_batches(outcomes, REJECTED, rejected)
+    return _with_join_key(clean, batch_rows).join(chosen, ["__bk_file", "__bk_batch"],
+                                                  "left_anti") \
         .drop("__bk_file", "__bk_batch", "__key")
 
 
 def loaded_rows(clean: DataFrame, outcomes: DataFrame, target: Target,
-                batch_rows: int) -> DataFrame:
+                batch_rows: int, summary: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Rows of loaded batches in load form, with exactly the target's columns in order."""
-    rows = rows_of_batches(clean, outcomes, [STATUS_LOADED], batch_rows)
+    summary = summary if summary is not None else status_summary(outcomes)
+    rows = rows_of_accepted_batches(clean, outcomes, batch_rows, summary)
     return cleaning.load_form(rows.select(*[F.col(f"`{c}`") for c in target.names]))
 
 
 def quarantine_rows(clean: DataFrame, outcomes: DataFrame, target: Target,
-                    batch_rows: int) -> DataFrame:
+                    batch_rows: int, summary: dict[str, tuple[int, int]] | None = None
+                    ) -> DataFrame:
     """Rows of rejected batches: batch_id, reason, then the columns, made text-safe.
 
     A failed batch keeps the target's columns; a misaligned one cannot be
     aligned, so it keeps every cleaned column.
     """
-    rows = rows_of_batches(clean, outcomes, [STATUS_FAILED, STATUS_MISALIGNED], batch_rows)
+    known = None if summary is None else sum(summary.get(s, (0, 0))[0] for s in REJECTED)
+    rows = rows_of_batches(clean, outcomes, REJECTED, batch_rows, known)
     data_columns = [c for c in clean.columns if c != "__key"]
     misaligned = bool(missing_target_columns(data_columns, target.names))
     columns = data_columns if misaligned else target.names
@@ -211,7 +246,7 @@ def first_rows_of_rejected(clean: DataFrame, outcomes: DataFrame, batch_rows: in
     the shuffle, so only n rows per batch and task are moved.
     """
     rows = rows_of_batches(clean.select("source_file", "file_row", "id"), outcomes,
-                           [STATUS_FAILED, STATUS_MISALIGNED], batch_rows)
+                           REJECTED, batch_rows)
     w = Window.partitionBy("batch_id").orderBy("file_row", "id")
     return (rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n)
             .select("batch_id", "source_file", "file_row", "id"))
@@ -375,10 +410,10 @@ def ingest(spark: SparkSession, occ: DataFrame, target: Target, target_path: str
     # pass 2: accepted rows to the target, rejected rows to quarantine
     interval = Interval().start()
     if STATUS_LOADED in summary:
-        loaded_rows(clean, outcomes, target, batch_rows).write.mode("errorifexists") \
+        loaded_rows(clean, outcomes, target, batch_rows, summary).write.mode("errorifexists") \
             .parquet(f"{target_path}/run-{run_id}")
     if STATUS_FAILED in summary or STATUS_MISALIGNED in summary:
-        rejected = quarantine_rows(clean, outcomes, target, batch_rows) \
+        rejected = quarantine_rows(clean, outcomes, target, batch_rows, summary) \
             .withColumn("run_id", F.lit(run_id).cast("bigint"))
         files.write_quarantine(rejected, quarantine_path, ["run_id", "batch_id"], replace=False)
     interval.stop()

@@ -97,10 +97,11 @@ class _MicroBatchLoader:
             clean = ingest.keyed_clean(rows, self.batch_rows)
             target_dir = f"{self.load.target_path}/epoch-{epoch_id:08d}"
             if STATUS_LOADED in summary:
-                ingest.loaded_rows(clean, outcomes, self.target, self.batch_rows) \
+                ingest.loaded_rows(clean, outcomes, self.target, self.batch_rows, summary) \
                     .write.mode("overwrite").parquet(target_dir)
             if STATUS_FAILED in summary or STATUS_MISALIGNED in summary:
-                rejected = (ingest.quarantine_rows(clean, outcomes, self.target, self.batch_rows)
+                rejected = (ingest.quarantine_rows(clean, outcomes, self.target, self.batch_rows,
+                                                   summary)
                             .withColumn("stream_id", F.lit(self.load.stream_id).cast("bigint"))
                             .withColumn("epoch", F.lit(epoch_id).cast("bigint")))
                 files.write_quarantine(rejected, self.load.quarantine_path,
