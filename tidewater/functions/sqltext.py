@@ -99,21 +99,36 @@ def decimal_to_whole(x: str) -> str:
     return f"CASE WHEN {x} % 1 = 0 THEN try_cast({x} AS BIGINT) END"
 
 
+# plain integers of up to 18 digits always fit in a bigint and need no further parsing
+PLAIN_INTEGER_PATTERN = "^[+-]?[0-9]{1,18}$"
+
+
 def number_parts(x: str) -> str:
-    """Stage 1 of the text rule: the pieces of the trimmed text as a struct."""
+    """Stage 1 of the text rule: the pieces of the trimmed text as a struct.
+
+    Plain integers (the usual case) are cast at once into ``v`` and skip the
+    regular-expression parsing of the later stages.
+    """
     s = f"trim(CAST({x} AS STRING))"
     p = f"'{NUMBER_PATTERN}'"
+    plain = f"({s} RLIKE '{PLAIN_INTEGER_PATTERN}')"
     ip, fp = f"regexp_extract({s}, {p}, 2)", f"regexp_extract({s}, {p}, 3)"
-    return (f"named_struct('ok', {s} RLIKE {p} AND length({ip}) + length({fp}) > 0, "
-            f"'sign', regexp_extract({s}, {p}, 1), 'ip', {ip}, 'fp', {fp}, "
-            f"'ex', regexp_extract({s}, {p}, 4))")
+
+    def unless_plain(expr: str) -> str:
+        return f"CASE WHEN {plain} THEN NULL ELSE {expr} END"
+
+    return (f"named_struct('v', CASE WHEN {plain} THEN CAST({s} AS BIGINT) END, "
+            f"'ok', {unless_plain(f'{s} RLIKE {p} AND length({ip}) + length({fp}) > 0')}, "
+            f"'sign', {unless_plain(f'regexp_extract({s}, {p}, 1)')}, "
+            f"'ip', {unless_plain(ip)}, 'fp', {unless_plain(fp)}, "
+            f"'ex', {unless_plain(f'regexp_extract({s}, {p}, 4)')})")
 
 
 def number_scaled(x: str) -> str:
     """Stage 2: digits, significant digits, decimal shift and trailing zeros."""
     digits = f"concat({x}.ip, {x}.fp)"
     exponent = f"CASE WHEN {x}.ex = '' THEN 0 ELSE try_cast({x}.ex AS INT) END"
-    return (f"named_struct('ok', {x}.ok, 'sign', {x}.sign, 'digits', {digits}, "
+    return (f"named_struct('v', {x}.v, 'ok', {x}.ok, 'sign', {x}.sign, 'digits', {digits}, "
             f"'significant', regexp_replace({digits}, '^0+', ''), "
             f"'shift', {exponent} - length({x}.fp), "
             f"'zeros', length({digits}) - length(regexp_replace({digits}, '0+$', '')))")
@@ -133,7 +148,8 @@ def number_value(x: str) -> str:
         f"THEN concat({sig}, repeat('0', {shift})) END "
         f"ELSE CASE WHEN {x}.zeros >= -{shift} "
         f"THEN substring({digits}, 1, length({digits}) + {shift}) END END")
-    return f"CASE WHEN {x}.ok THEN try_cast(concat({x}.sign, {magnitude}) AS BIGINT) END"
+    return (f"CASE WHEN {x}.v IS NOT NULL THEN {x}.v "
+            f"WHEN {x}.ok THEN try_cast(concat({x}.sign, {magnitude}) AS BIGINT) END")
 
 
 def text_to_whole(x: str) -> str:
