@@ -25,7 +25,11 @@ def occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spread_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landing rows spread over the cores, for row-wise jobs that apply no filter."""
+    """The landing rows spread over the cores, for row-wise jobs with heavy per-row work.
+
+    Cheap rewrites (text replacement, NaN checks) read the scan directly: for
+    them a round-robin shuffle of whole rows costs more than it saves.
+    """
     return landing.spread(occurrences(spark, tables_dir))
 
 
@@ -65,22 +69,22 @@ def coerce_integers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_newlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records with line breaks in text replaced by spaces."""
-    return cleaning.flatten_newlines(spread_occurrences(spark, tables_dir))
+    return cleaning.flatten_newlines(occurrences(spark, tables_dir))
 
 
 def strip_nul(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records with NUL characters removed from text."""
-    return cleaning.strip_nul(spread_occurrences(spark, tables_dir))
+    return cleaning.strip_nul(occurrences(spark, tables_dir))
 
 
 def nan_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records with float NaN turned into NULL."""
-    return cleaning.nan_to_null(spread_occurrences(spark, tables_dir))
+    return cleaning.nan_to_null(occurrences(spark, tables_dir))
 
 
 def empty_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records in bulk-load form: empty strings and NaN as NULL."""
-    return cleaning.empty_to_null(spread_occurrences(spark, tables_dir))
+    return cleaning.empty_to_null(occurrences(spark, tables_dir))
 
 
 def make_text_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
