@@ -220,18 +220,50 @@ def loaded_rows(clean: DataFrame, outcomes: DataFrame, target: Target,
     return cleaning.load_form(rows.select(*[F.col(f"`{c}`") for c in target.names]))
 
 
+def _all_rows_numbered_by_file(clean: DataFrame, outcomes: DataFrame, batch_rows: int,
+                               broadcast_limit: int) -> DataFrame | None:
+    """Every cleaned row with its batch_id, from a table with one row per file.
+
+    Batch ids are consecutive within a file in file_batch order, so where a
+    file's batches have no gaps, batch_id = file_batch + a per-file offset.
+    Returns None when some file has gaps (the caller then joins per batch).
+    """
+    per_file = (outcomes.groupBy("source_file")
+                .agg(F.min(F.col("batch_id") - F.col("file_batch")).alias("__offset"),
+                     F.max(F.col("batch_id") - F.col("file_batch")).alias("__top"),
+                     F.count(F.lit(1)).alias("__n")))
+    gaps = per_file.where(F.col("__offset") != F.col("__top")).limit(1).count()
+    if gaps:
+        return None
+    files = per_file.select(F.col("source_file").alias("__bk_file"), "__offset")
+    if per_file.count() <= broadcast_limit:
+        files = F.broadcast(files)
+    keyed = _with_join_key(clean, batch_rows)
+    return (keyed.join(files, "__bk_file", "inner")
+            .withColumn("batch_id", (F.col("__bk_batch") + F.col("__offset")).cast("bigint"))
+            .withColumn("status", F.lit(STATUS_MISALIGNED))
+            .drop("__bk_file", "__bk_batch", "__offset", "__key"))
+
+
 def quarantine_rows(clean: DataFrame, outcomes: DataFrame, target: Target,
-                    batch_rows: int, summary: dict[str, tuple[int, int]] | None = None
-                    ) -> DataFrame:
+                    batch_rows: int, summary: dict[str, tuple[int, int]] | None = None,
+                    broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Rows of rejected batches: batch_id, reason, then the columns, made text-safe.
 
     A failed batch keeps the target's columns; a misaligned one cannot be
-    aligned, so it keeps every cleaned column.
+    aligned, so it keeps every cleaned column. A misaligned target rejects
+    every batch; when there are more rejected batches than can be broadcast,
+    rows are numbered from a per-file table instead of joining every batch.
     """
     known = None if summary is None else sum(summary.get(s, (0, 0))[0] for s in REJECTED)
-    rows = rows_of_batches(clean, outcomes, REJECTED, batch_rows, known)
     data_columns = [c for c in clean.columns if c != "__key"]
     misaligned = bool(missing_target_columns(data_columns, target.names))
+    rows = None
+    if misaligned and (known is None or known > broadcast_limit):
+        rows = _all_rows_numbered_by_file(clean, outcomes, batch_rows, broadcast_limit)
+    if rows is None:
+        known_for_join = None if known is None or known > broadcast_limit else known
+        rows = rows_of_batches(clean, outcomes, REJECTED, batch_rows, known_for_join)
     columns = data_columns if misaligned else target.names
     shaped = rows.select("batch_id", F.col("status").alias("reason"),
                          *[F.col(f"`{c}`") for c in columns])
