@@ -93,19 +93,24 @@ def retained(ratio_col, threshold: float):
 
 def column_retention_report(profile: DataFrame,
                             threshold: float = DEFAULT_NULL_THRESHOLD) -> DataFrame:
-    """Two rows, retained true and false: column_count and the names in code-point order."""
-    spark = profile.sparkSession
-    groups = (profile.select(retained(F.col("missing_ratio"), threshold).alias("retained"),
-                             "column_name")
-              .groupBy("retained")
-              .agg(F.count(F.lit(1)).alias("column_count"),
-                   F.sort_array(F.collect_list("column_name")).alias("columns")))
-    both = spark.createDataFrame([(True,), (False,)], "retained boolean")
-    return (both.join(groups, "retained", "left")
-            .select("retained",
-                    F.coalesce("column_count", F.lit(0).cast("bigint")).alias("column_count"),
-                    F.coalesce("columns", F.array().cast(T.ArrayType(T.StringType())))
-                    .alias("columns")))
+    """Two rows, retained true and false: column_count and the names in code-point order.
+
+    One aggregation over the profile (one row per column) yields both rows, so
+    a group without columns still appears, with count 0 and an empty list.
+    """
+    kept = retained(F.col("missing_ratio"), threshold)
+    name = F.col("column_name")
+    summary = profile.agg(
+        F.count_if(kept).alias("__n_kept"),
+        F.sort_array(F.collect_list(F.when(kept, name))).alias("__kept"),
+        F.count_if(~kept).alias("__n_dropped"),
+        F.sort_array(F.collect_list(F.when(~kept, name))).alias("__dropped"))
+    rows = F.array(
+        F.struct(F.lit(True).alias("retained"), F.col("__n_kept").alias("column_count"),
+                 F.col("__kept").alias("columns")),
+        F.struct(F.lit(False).alias("retained"), F.col("__n_dropped").alias("column_count"),
+                 F.col("__dropped").alias("columns")))
+    return summary.select(F.inline(rows))
 
 
 def sparse_columns(profile: DataFrame, threshold: float = DEFAULT_NULL_THRESHOLD,
