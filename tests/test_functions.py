@@ -171,3 +171,18 @@ def test_geometry_column_in_spark(spark):
     df = spark.createDataFrame(rows, "geometry binary")
     got = [r[0] for r in cleaning.geometry_to_wkt(df).collect()]
     assert got == [w for _, w in FIXTURE_WKB] + [None]
+
+
+def test_numbers_with_huge_exponents_and_line_breaks(spark):
+    from tidewater.functions import sqltext
+    cases = {"1e2147483647": None, "1e-2147483648": None, "1.5e-2147483648": None, "1e999999999999": None,
+             "1e-99999999999999999999": None, "0e99999999999": 0, "5\n": None, "3.0\n": None, "1e0000000000000002": 100,
+             "1200e-2": 12, "-9223372036854775808": -9223372036854775808, "9223372036854775808": None, " 7 ": 7}
+    rows = spark.createDataFrame([(x,) for x in cases], "x string").selectExpr("x", f"{sqltext.text_to_whole('x')} AS n")
+    assert {r["x"]: r["n"] for r in rows.collect()} == cases
+
+
+def test_timestamp_with_a_line_break_is_not_iso(spark):
+    from tidewater.functions.stamps import parse_iso
+    rows = spark.createDataFrame([("2025-07-01T10:00:00\n",), ("2025-07-01T10:00:00",)], "x string")
+    assert [r[0] is None for r in rows.select(parse_iso(F.col("x"))).collect()] == [True, False]

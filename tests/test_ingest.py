@@ -224,13 +224,11 @@ def test_metrics_csv_round_trip(spark, sf_small, scratch):
         scan_metrics(spark, f"{scratch}/absent.csv")
 
 
-def test_misaligned_quarantine_numbered_per_file(spark, landing):
-    # more rejected batches than the broadcast bound: rows are numbered from a per-file table
+def test_quarantine_cleans_only_rejected_rows(spark, landing):
     target = ingest.Target("v2", core_target().columns + [("coordinatePrecision", True, "double")])
     outcomes = ingest.batch_outcomes(landing, target, 2)
-    clean = ingest.keyed_clean(landing, 2)
-    summary = ingest.status_summary(outcomes)
-    by_file = ingest.quarantine_rows(clean, outcomes, target, 2, summary, broadcast_limit=0)
-    by_batch = ingest.quarantine_rows(clean, outcomes, target, 2, summary)
-    assert by_file.count() == 8
-    assert sorted(by_file.collect()) == sorted(by_batch.collect())
+    rejected = ingest.source_rows_of_rejected(landing, outcomes, 2)
+    rows = ingest.quarantine_rows(ingest.keyed_clean(rejected, 2), outcomes, target, 2)
+    every = ingest.quarantine_rows(ingest.keyed_clean(landing, 2), outcomes, target, 2)
+    assert rows.count() == 8
+    assert sorted(rows.collect()) == sorted(every.collect())

@@ -126,10 +126,11 @@ def test_blocked_windows_equal_plain_windows(spark):
         blocked = metrics.throughput_smoothing_report(log, block_rows=block)
         plain = metrics.throughput_smoothing_report(log, block_rows=10_000)
         assert sorted(blocked.collect()) == sorted(plain.collect())
-    positioned = ordering.global_position(log, [F.col("timestamp").asc_nulls_last(), "seq"],
-                                          small_rows=None)
-    plain = ordering.global_position(log, [F.col("timestamp").asc_nulls_last(), "seq"])
-    assert sorted(positioned.collect()) == sorted(plain.collect())
+    rows = ordering.global_position(log, [F.col("timestamp").asc_nulls_last(), "seq"]).collect()
+    rows.sort(key=lambda r: r["pos"])
+    assert [r["pos"] for r in rows] == list(range(len(rows)))
+    order = [(r["timestamp"] is None, r["timestamp"] or "", r["seq"]) for r in rows]
+    assert order == sorted(order)
 
 
 def test_exact_median_with_ties(spark):
@@ -140,7 +141,7 @@ def test_exact_median_with_ties(spark):
             for k in (1, 2, 3) for _ in range(rng.randrange(1, 300))]
     df = spark.createDataFrame(rows, "k bigint, v double")
     distributed = {r["k"]: r["median"] for r in
-                   ordering.exact_median(df, ["k"], "v", accuracy=50, small_rows=0).collect()}
+                   ordering.exact_median(df, ["k"], "v", accuracy=50).collect()}
     for k in (1, 2, 3):
         assert distributed[k] == statistics.median([v for key, v in rows if key == k])
 
@@ -151,3 +152,23 @@ def test_batch_id_gaps_across_buckets(spark):
     gaps = metrics.batch_id_gaps(_log(spark, rows), range_rows=4)
     assert sorted(r["batch_id"] for r in gaps.collect()) == \
         [2, 3, 4, 6, 7, 8, 11, 12, 13, 14, 15, 16, 17, 18, 19, 20, 21, 22]
+
+
+def test_fit_of_a_constant_throughput(spark, sf_tiny):
+    log = spark.read.parquet(f"{sf_tiny}/metrics_log.parquet")
+    flat = metrics.cpu_throughput_fit(log.withColumn("rows_per_second", F.lit(5.0))).first()
+    assert (flat["intercept"], flat["slope"], flat["r2"]) == (5.0, 0.0, 1.0)
+    still = metrics.cpu_throughput_fit(log.withColumn("cpu_usage", F.lit(5.0))).first()
+    assert still["n"] > 1 and (still["intercept"], still["slope"], still["r2"]) == (None, None, None)
+
+
+def test_throughput_stream_reads_files_and_folders(spark, sf_tiny, scratch):
+    from tidewater.streaming.metrics_stream import run_throughput_per_minute
+    log = spark.read.parquet(f"{sf_tiny}/metrics_log.parquet")
+    log.repartition(3).write.parquet(f"{scratch}/parts")
+    log.limit(0).write.parquet(f"{scratch}/none")
+    one = run_throughput_per_minute(spark, f"{sf_tiny}/metrics_log.parquet", f"{scratch}/a")
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    key = lambda df: sorted((r["run_id"], r["window_start"], r["batches"], r["rows_processed"]) for r in df.collect())
+    assert key(one) == key(run_throughput_per_minute(spark, f"{scratch}/parts", f"{scratch}/b"))
+    assert run_throughput_per_minute(spark, f"{scratch}/none", f"{scratch}/c").count() == 0

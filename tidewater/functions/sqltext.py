@@ -85,7 +85,7 @@ def double_text(x: str) -> str:
 # ---------------------------------------------------------------- whole numbers
 
 # sign, integer digits, fraction digits, exponent of a decimal number
-NUMBER_PATTERN = "^([+-]?)([0-9]*)(?:[.]([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
+NUMBER_PATTERN = "^([+-]?)([0-9]*)(?:[.]([0-9]*))?(?:[eE]([+-]?[0-9]+))?\\\\z"
 _MAX_DIGITS = 19  # digits of the largest bigint, 9223372036854775807
 
 
@@ -100,7 +100,7 @@ def decimal_to_whole(x: str) -> str:
 
 
 # plain integers of up to 18 digits always fit in a bigint and need no further parsing
-PLAIN_INTEGER_PATTERN = "^[+-]?[0-9]{1,18}$"
+PLAIN_INTEGER_PATTERN = "^[+-]?[0-9]{1,18}\\\\z"
 
 
 def number_parts(x: str) -> str:
@@ -127,7 +127,10 @@ def number_parts(x: str) -> str:
 def number_scaled(x: str) -> str:
     """Stage 2: digits, significant digits, decimal shift and trailing zeros."""
     digits = f"concat({x}.ip, {x}.fp)"
-    exponent = f"CASE WHEN {x}.ex = '' THEN 0 ELSE try_cast({x}.ex AS INT) END"
+    # no text is long enough to balance an exponent of more than 12 digits
+    plain = f"regexp_replace({x}.ex, '^([+-]?)0+(?=[0-9])', '$1')"
+    exponent = (f"CASE WHEN {x}.ex = '' THEN 0L "
+                f"WHEN length({plain}) <= 13 THEN try_cast({plain} AS BIGINT) END")
     return (f"named_struct('v', {x}.v, 'ok', {x}.ok, 'sign', {x}.sign, 'digits', {digits}, "
             f"'significant', regexp_replace({digits}, '^0+', ''), "
             f"'shift', {exponent} - length({x}.fp), "
@@ -145,9 +148,9 @@ def number_value(x: str) -> str:
         f"CASE WHEN {sig} = '' THEN '0' "
         f"WHEN {shift} IS NULL THEN NULL "
         f"WHEN {shift} >= 0 THEN CASE WHEN length({sig}) + {shift} <= {_MAX_DIGITS} "
-        f"THEN concat({sig}, repeat('0', {shift})) END "
+        f"THEN concat({sig}, repeat('0', try_cast({shift} AS INT))) END "
         f"ELSE CASE WHEN {x}.zeros >= -{shift} "
-        f"THEN substring({digits}, 1, length({digits}) + {shift}) END END")
+        f"THEN substring({digits}, 1, try_cast(length({digits}) + {shift} AS INT)) END END")
     return (f"CASE WHEN {x}.v IS NOT NULL THEN {x}.v "
             f"WHEN {x}.ok THEN try_cast(concat({x}.sign, {magnitude}) AS BIGINT) END")
 

@@ -24,15 +24,6 @@ def occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_landing(spark, table_path(tables_dir, "occurrence"))
 
 
-def spread_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landing rows spread over the cores, for row-wise jobs with heavy per-row work.
-
-    Cheap rewrites (text replacement, NaN checks) read the scan directly: for
-    them a round-robin shuffle of whole rows costs more than it saves.
-    """
-    return landing.spread(occurrences(spark, tables_dir))
-
-
 def target_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return targets.read_target_catalog(spark, table_path(tables_dir, "target_column"))
 
@@ -64,7 +55,7 @@ def drop_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_integers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records with the 21 integer-like columns repaired to bigint."""
-    return cleaning.coerce_integers(spread_occurrences(spark, tables_dir))
+    return cleaning.coerce_integers(occurrences(spark, tables_dir))
 
 
 def flatten_newlines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,8 +240,10 @@ def quarantine_rejected_batches(spark: SparkSession, tables_dir: str,
     run_dir = ingest.new_run_dir(spark, "quarantine")
     outcomes = ingest.materialize(ingest.batch_outcomes(occ, target, batch_rows),
                                   f"{run_dir}/batches")
-    rows = ingest.quarantine_rows(ingest.keyed_clean(occ, batch_rows), outcomes, target,
-                                  batch_rows, ingest.status_summary(outcomes))
+    rejected = ingest.source_rows_of_rejected(occ, outcomes, batch_rows)
+    rows = ingest.materialize(
+        ingest.quarantine_rows(ingest.keyed_clean(rejected, batch_rows), outcomes, target,
+                               batch_rows), f"{run_dir}/rejected_rows")
     run_id = ingest.new_run_id()
     file_sinks.write_quarantine(rows.withColumn("run_id", F.lit(run_id).cast("bigint")),
                                 f"{run_dir}/quarantine", ["run_id", "batch_id"], replace=False)
@@ -279,8 +272,9 @@ def export_copy_files(spark: SparkSession, tables_dir: str, table: str = "occurr
     run_dir = ingest.new_run_dir(spark, "export")
     outcomes = ingest.materialize(ingest.batch_outcomes(occ, target, batch_rows),
                                   f"{run_dir}/batches")
-    rows = ingest.loaded_rows(ingest.keyed_clean(occ, batch_rows), outcomes, target, batch_rows,
-                              ingest.status_summary(outcomes))
+    rows = ingest.materialize(
+        ingest.loaded_rows(ingest.keyed_clean(occ, batch_rows), outcomes, target, batch_rows,
+                           ingest.status_summary(outcomes)), f"{run_dir}/loaded_rows")
     return file_sinks.write_copy_files(rows, f"{run_dir}/{table}")
 
 
@@ -458,8 +452,8 @@ def throughput_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFr
     from tidewater.plans import ingest
     from tidewater.streaming import metrics_stream
     return metrics_stream.run_throughput_per_minute(
-        spark, tables_dir, ingest.new_run_dir(spark, "metrics-per-minute"),
-        pattern="metrics_log.parquet")
+        spark, table_path(tables_dir, "metrics_log"),
+        ingest.new_run_dir(spark, "metrics-per-minute"))
 
 
 def upsert_occurrences_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:

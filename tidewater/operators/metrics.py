@@ -122,15 +122,8 @@ def cpu_throughput_fit(log: DataFrame) -> DataFrame:
     """
     pairs = cpu_vs_throughput(replays_removed(log))
     x, y = F.col("cpu_usage"), F.col("rows_per_second")
-    stats = pairs.agg(F.count(F.lit(1)).alias("n"), F.covar_samp(x, y).alias("cxy"),
-                      F.var_samp(x).alias("vx"), F.var_samp(y).alias("vy"),
-                      F.avg(x).alias("mx"), F.avg(y).alias("my"))
-    slope = F.when(F.col("vx") > 0, F.try_divide(F.col("cxy"), F.col("vx")))
-    # r2 of a simple linear fit is the squared correlation; undefined for a constant series
-    r2 = F.when((F.col("vx") > 0) & (F.col("vy") > 0),
-                F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy")))
-    return stats.select("n", (F.col("my") - slope * F.col("mx")).alias("intercept"),
-                        slope.alias("slope"), r2.cast("double").alias("r2"))
+    return pairs.agg(F.count(F.lit(1)).alias("n"), F.regr_intercept(y, x).alias("intercept"),
+                     F.regr_slope(y, x).alias("slope"), F.regr_r2(y, x).alias("r2"))
 
 
 def throughput_stability(log: DataFrame) -> DataFrame:

@@ -29,7 +29,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import join_small
 from tidewater.session import checkpoint_root
 
 DEFAULT_BLOCK_ROWS = 100_000
@@ -40,30 +39,16 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
-def fits_one_block(df: DataFrame, block_rows: int) -> bool:
-    """True when ``df`` has at most ``block_rows`` rows (reads no more than one extra row).
-
-    Such a series is safe in one task, so the functions below then use a
-    plain window and skip the positioning jobs.
-    """
-    return df.limit(block_rows + 1).count() <= block_rows
-
-
 def global_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos",
-                    partitions: int | None = None,
-                    small_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order``.
 
     Ties take an arbitrary but consistent order. The range-partitioned, sorted
     rows are checkpointed (to ``spark.checkpoint.dir``) so the per-partition
-    counts and the positions are taken from the same materialized rows. Data
-    of at most ``small_rows`` rows is numbered with one window instead.
+    counts and the positions are taken from the same materialized rows.
     """
     spark = df.sparkSession
     order_cols = _cols(order)
-    if small_rows is not None and fits_one_block(df, small_rows):
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order_cols)) - 1)
-                             .cast("bigint"))
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
@@ -86,7 +71,7 @@ def global_position(df: DataFrame, order: Sequence[str | Column], name: str = "p
 def _positioned(df: DataFrame, partition_by: Sequence[str], order: Sequence[str | Column],
                 block_rows: int) -> DataFrame:
     ordered = [*_cols(partition_by), *_cols(order)]
-    return global_position(df, ordered, "__pos", small_rows=None).withColumn(
+    return global_position(df, ordered, "__pos").withColumn(
         "__blk", F.floor(F.col("__pos") / F.lit(block_rows)).cast("bigint"))
 
 
@@ -105,16 +90,6 @@ def rolling_mean(df: DataFrame, value: str, order: Sequence[str | Column], windo
         raise ValueError("window must be at least 1")
     min_periods = window if min_periods is None else min_periods
     block_rows = max(block_rows, window)
-    if fits_one_block(df, block_rows):
-        w = Window.partitionBy(*partition_by).orderBy(*_cols(order)) \
-            .rowsBetween(-(window - 1), 0)
-        out_df = df.withColumn(out, F.when(F.count(value).over(w) >= min_periods,
-                                           F.avg(value).over(w)).cast("double"))
-        if position:
-            whole = Window.orderBy(*_cols(partition_by), *_cols(order))
-            out_df = out_df.withColumn(position, (F.row_number().over(whole) - 1)
-                                       .cast("bigint"))
-        return out_df
     pos = _positioned(df, partition_by, order, block_rows)
     carry = F.col("__pos") % block_rows >= block_rows - (window - 1)
     expanded = (pos.withColumn("__home", F.col("__blk"))
@@ -136,10 +111,6 @@ def running_sum(df: DataFrame, value: str, order: Sequence[str | Column],
                 partition_by: Sequence[str] = (), out: str = "running_total",
                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Sum of ``value`` over each row and all earlier rows of its series."""
-    if fits_one_block(df, block_rows):
-        w = Window.partitionBy(*partition_by).orderBy(*_cols(order)) \
-            .rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(out, F.sum(value).over(w))
     pos = _positioned(df, partition_by, order, block_rows)
     keys = [*partition_by, "__blk"]
     earlier = Window.partitionBy(*partition_by).orderBy("__blk") \
@@ -149,7 +120,7 @@ def running_sum(df: DataFrame, value: str, order: Sequence[str | Column],
                .drop("__s"))
     inside = Window.partitionBy(*keys).orderBy("__pos") \
         .rowsBetween(Window.unboundedPreceding, 0)
-    return (join_small(pos, offsets, keys, "inner")
+    return (pos.join(offsets, keys)
             .withColumn(out, F.col("__off") + F.sum(value).over(inside))
             .drop("__off", "__blk", "__pos"))
 
@@ -158,10 +129,6 @@ def previous_value(df: DataFrame, value: str, order: Sequence[str | Column],
                    partition_by: Sequence[str] = (), out: str = "previous",
                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """The nearest earlier non-NULL ``value`` of the same series (NULL if none)."""
-    if fits_one_block(df, block_rows):
-        w = Window.partitionBy(*partition_by).orderBy(*_cols(order)) \
-            .rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
     pos = _positioned(df, partition_by, order, block_rows)
     keys = [*partition_by, "__blk"]
     inside = Window.partitionBy(*keys).orderBy("__pos") \
@@ -173,34 +140,31 @@ def previous_value(df: DataFrame, value: str, order: Sequence[str | Column],
     carried = (pos.select(*keys).distinct().join(block_last, keys, "left")
                .withColumn("__carry", F.last("__last", ignorenulls=True).over(earlier))
                .drop("__last"))
-    return (join_small(pos, carried, keys, "inner")
+    return (pos.join(carried, keys)
             .withColumn(out, F.coalesce(F.last(value, ignorenulls=True).over(inside),
                                         F.col("__carry")))
             .drop("__carry", "__blk", "__pos"))
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
-                 accuracy: int = 10_000, small_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 accuracy: int = 10_000) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values when even).
 
     An approximate sketch (mergeable, computed map-side) brackets the middle
     ranks; only values inside the bracket are ranked exactly, so a group
     holding a large share of all rows is never sorted in one task. NULL values
-    are ignored. Data of at most ``small_rows`` rows uses Spark's exact
-    ``median`` directly.
+    are ignored.
     """
     keys = list(keys)
     eps = 2.0 / accuracy
     present = df.where(F.col(value).isNotNull()).select(*keys, value)
-    if fits_one_block(present, small_rows):
-        return present.groupBy(*keys).agg(F.median(value).cast("double").alias(out))
     bounds = present.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
         .alias("__b"))
     bounds = bounds.select(*keys, "__n", F.col("__b")[0].alias("__lo"),
                            F.col("__b")[1].alias("__hi"))
-    with_bounds = join_small(present, bounds, keys, "inner")
+    with_bounds = present.join(bounds, keys)
     below = (with_bounds.groupBy(*keys)
              .agg(F.count_if(F.col(value) < F.col("__lo")).alias("__below")))
     # distinct values inside the bracket with their multiplicity, so ties cost one row
@@ -210,7 +174,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
                                          F.first("__n").alias("__n")))
     before = Window.partitionBy(*keys).orderBy(value) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (join_small(inside, below, keys, "inner")
+    ranked = (inside.join(below, keys)
               .withColumn("__first", F.col("__below")
                           + F.coalesce(F.sum("__c").over(before), F.lit(0)))
               .withColumn("__last", F.col("__first") + F.col("__c") - 1))

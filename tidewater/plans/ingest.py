@@ -34,7 +34,6 @@ from tidewater.functions.stamps import iso_text
 from tidewater.operators import batches as batching
 from tidewater.operators import cleaning, profile
 from tidewater.operators.alignment import missing_target_columns
-from tidewater.operators.joins import BROADCAST_ROW_LIMIT
 from tidewater.plans.measure import Interval, memory_used_mb
 from tidewater.schema import (
     DEFAULT_BATCH_ROWS, METRICS_LOG_SCHEMA, STATUS_EMPTY, STATUS_FAILED, STATUS_LOADED,
@@ -163,13 +162,18 @@ def keyed_clean(occ: DataFrame, batch_rows: int) -> DataFrame:
 REJECTED = (STATUS_FAILED, STATUS_MISALIGNED)
 
 
-def _chosen_batches(outcomes: DataFrame, statuses: Sequence[str], known_count: int | None):
-    chosen = (outcomes.where(F.col("status").isin(*statuses))
-              .select(F.col("source_file").alias("__bk_file"),
-                      F.col("file_batch").alias("__bk_batch"), "batch_id", "status"))
-    if known_count is not None and known_count <= BROADCAST_ROW_LIMIT:
-        return F.broadcast(chosen)
-    return chosen
+def _chosen_batches(outcomes: DataFrame, statuses: Sequence[str]) -> DataFrame:
+    return (outcomes.where(F.col("status").isin(*statuses))
+            .select(F.col("source_file").alias("__bk_file"),
+                    F.col("file_batch").alias("__bk_batch"), "batch_id", "status"))
+
+
+def source_rows_of_rejected(occ: DataFrame, outcomes: DataFrame, batch_rows: int) -> DataFrame:
+    """The raw rows of rejected batches, so that only these are cleaned for quarantine."""
+    keyed = (occ.withColumn("__bk_file", F.col("source_file"))
+             .withColumn("__bk_batch", batching.file_batch(batch_rows)))
+    return keyed.join(_chosen_batches(outcomes, REJECTED), ["__bk_file", "__bk_batch"],
+                      "left_semi").drop("__bk_file", "__bk_batch")
 
 
 def _with_join_key(clean: DataFrame, batch_rows: int) -> DataFrame:
@@ -180,16 +184,15 @@ def _with_join_key(clean: DataFrame, batch_rows: int) -> DataFrame:
 
 
 def rows_of_batches(clean: DataFrame, outcomes: DataFrame, statuses: Sequence[str],
-                    batch_rows: int, known_count: int | None = None) -> DataFrame:
+                    batch_rows: int) -> DataFrame:
     """Cleaned rows of the batches whose status is in ``statuses``, with batch_id and status.
 
     Rows are matched on their raw batch key (``__key``, see :func:`keyed_clean`),
     so cleaning the file name cannot move a row to another batch. The
     per-batch table is filtered first, so the join side holds only the chosen
-    batches; with ``known_count`` (their number, from :func:`status_summary`)
-    within the broadcast bound it is broadcast and the rows are not shuffled.
+    batches.
     """
-    chosen = _chosen_batches(outcomes, statuses, known_count)
+    chosen = _chosen_batches(outcomes, statuses)
     return _with_join_key(clean, batch_rows).join(chosen, ["__bk_file", "__bk_batch"], "inner") \
         .drop("__bk_file", "__bk_batch", "__key")
 
@@ -201,12 +204,12 @@ def rows_of_accepted_batches(clean: DataFrame, outcomes: DataFrame, batch_rows:
     Every cleaned row passed the coordinate filter, so its batch is not empty:
     it loads unless its batch was rejected. With no rejected batch that needs
     no join at all; otherwise the rows are anti-joined with the rejected
-    batches only, broadcast when their known number is within the bound.
+    batches only.
     """
     rejected = sum(summary.get(status, (0, 0))[0] for status in REJECTED)
     if rejected == 0:
         return clean.drop("__key") if "__key" in clean.columns else clean
-    chosen = _chosen_batches(outcomes, REJECTED, rejected)
+    chosen = _chosen_batches(outcomes, REJECTED)
     return _with_join_key(clean, batch_rows).join(chosen, ["__bk_file", "__bk_batch"],
                                                   "left_anti") \
         .drop("__bk_file", "__bk_batch", "__key")
@@ -220,50 +223,16 @@ def loaded_rows(clean: DataFrame, outcomes: DataFrame, target: Target,
     return cleaning.load_form(rows.select(*[F.col(f"`{c}`") for c in target.names]))
 
 
-def _all_rows_numbered_by_file(clean: DataFrame, outcomes: DataFrame, batch_rows: int,
-                               broadcast_limit: int) -> DataFrame | None:
-    """Every cleaned row with its batch_id, from a table with one row per file.
-
-    Batch ids are consecutive within a file in file_batch order, so where a
-    file's batches have no gaps, batch_id = file_batch + a per-file offset.
-    Returns None when some file has gaps (the caller then joins per batch).
-    """
-    per_file = (outcomes.groupBy("source_file")
-                .agg(F.min(F.col("batch_id") - F.col("file_batch")).alias("__offset"),
-                     F.max(F.col("batch_id") - F.col("file_batch")).alias("__top"),
-                     F.count(F.lit(1)).alias("__n")))
-    gaps = per_file.where(F.col("__offset") != F.col("__top")).limit(1).count()
-    if gaps:
-        return None
-    files = per_file.select(F.col("source_file").alias("__bk_file"), "__offset")
-    if per_file.count() <= broadcast_limit:
-        files = F.broadcast(files)
-    keyed = _with_join_key(clean, batch_rows)
-    return (keyed.join(files, "__bk_file", "inner")
-            .withColumn("batch_id", (F.col("__bk_batch") + F.col("__offset")).cast("bigint"))
-            .withColumn("status", F.lit(STATUS_MISALIGNED))
-            .drop("__bk_file", "__bk_batch", "__offset", "__key"))
-
-
 def quarantine_rows(clean: DataFrame, outcomes: DataFrame, target: Target,
-                    batch_rows: int, summary: dict[str, tuple[int, int]] | None = None,
-                    broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                    batch_rows: int) -> DataFrame:
     """Rows of rejected batches: batch_id, reason, then the columns, made text-safe.
 
     A failed batch keeps the target's columns; a misaligned one cannot be
-    aligned, so it keeps every cleaned column. A misaligned target rejects
-    every batch; when there are more rejected batches than can be broadcast,
-    rows are numbered from a per-file table instead of joining every batch.
+    aligned, so it keeps every cleaned column.
     """
-    known = None if summary is None else sum(summary.get(s, (0, 0))[0] for s in REJECTED)
     data_columns = [c for c in clean.columns if c != "__key"]
     misaligned = bool(missing_target_columns(data_columns, target.names))
-    rows = None
-    if misaligned and (known is None or known > broadcast_limit):
-        rows = _all_rows_numbered_by_file(clean, outcomes, batch_rows, broadcast_limit)
-    if rows is None:
-        known_for_join = None if known is None or known > broadcast_limit else known
-        rows = rows_of_batches(clean, outcomes, REJECTED, batch_rows, known_for_join)
+    rows = rows_of_batches(clean, outcomes, REJECTED, batch_rows)
     columns = data_columns if misaligned else target.names
     shaped = rows.select("batch_id", F.col("status").alias("reason"),
                          *[F.col(f"`{c}`") for c in columns])
@@ -426,6 +395,7 @@ def ingest(spark: SparkSession, occ: DataFrame, target: Target, target_path: str
     outcomes_path = f"{run_dir}/batches"
     profile_path = f"{run_dir}/null_profile"
     quarantine_path = f"{run_dir}/quarantine"
+    own_clean = clean
     clean = clean if clean is not None else keyed_clean(occ, batch_rows)
     profile_columns = occ.columns
 
@@ -445,7 +415,9 @@ def ingest(spark: SparkSession, occ: DataFrame, target: Target, target_path: str
         loaded_rows(clean, outcomes, target, batch_rows, summary).write.mode("errorifexists") \
             .parquet(f"{target_path}/run-{run_id}")
     if STATUS_FAILED in summary or STATUS_MISALIGNED in summary:
-        rejected = quarantine_rows(clean, outcomes, target, batch_rows, summary) \
+        refused = own_clean if own_clean is not None else keyed_clean(
+            source_rows_of_rejected(occ, outcomes, batch_rows), batch_rows)
+        rejected = quarantine_rows(refused, outcomes, target, batch_rows) \
             .withColumn("run_id", F.lit(run_id).cast("bigint"))
         files.write_quarantine(rejected, quarantine_path, ["run_id", "batch_id"], replace=False)
     interval.stop()

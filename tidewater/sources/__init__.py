@@ -1,7 +1,7 @@
 """Sources: the landing data, the metrics log and the target catalog."""
 
 from tidewater.sources.landing import (
-    EmptySourceError, NoSourceFilesError, SourceMissingError, physical_files, read_landing,
+    EmptySourceError, NoSourceFilesError, SourceMissingError, read_landing,
     require_rows, source_manifest, validate_source,
 )
 from tidewater.sources.metrics_log import read_metrics_log, scan_metrics
@@ -12,7 +12,7 @@ from tidewater.sources.targets import (
 
 __all__ = [
     "EmptySourceError", "NoSourceFilesError", "SourceMissingError", "file_target_columns",
-    "jdbc_target_columns", "physical_files", "read_landing", "read_metrics_log",
+    "jdbc_target_columns", "read_landing", "read_metrics_log",
     "read_target_catalog", "require_rows", "scan_metrics", "source_manifest",
     "target_columns", "target_contract", "validate_source",
 ]

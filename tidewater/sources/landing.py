@@ -46,31 +46,22 @@ def validate_source(spark: SparkSession, path: str, suffix: str = ".parquet") ->
     raise NoSourceFilesError(f"no {suffix} files in landing source {path}")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over the session's cores when the input has fewer splits.
-
-    A landing file written as one row group is one input split, which would
-    leave every core but one idle. Large inputs already have many more splits
-    than cores and are returned unchanged, so no shuffle is added at scale.
-    Spark does not push filters through a repartition, so callers apply it
-    after their filters and column selection.
-    """
-    if df.isStreaming:
-        return df  # each micro-batch is spread when it is processed
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
-
-
 def read_landing(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                 merge_schema: bool = False) -> DataFrame:
-    """Read every landing file under ``path`` as one table, after validating it."""
+                 merge_schema: bool = False, partitions: int | None = None) -> DataFrame:
+    """Read every landing file under ``path`` as one table, after validating it.
+
+    ``partitions`` deals the rows out to that many tasks, for files with so few
+    row groups that most cores would idle; it shuffles all rows, and filters on
+    the result no longer reach the scan.
+    """
     validate_source(spark, path)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
-    return reader.parquet(path)
+    rows = reader.parquet(path)
+    return rows.repartition(partitions) if partitions else rows
 
 
 def require_rows(df: DataFrame, what: str = "landing data") -> None:
@@ -88,10 +79,3 @@ def source_manifest(occurrences: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.min("landed_at").alias("landed_at"),
                  F.max("file_row").alias("max_file_row")))
-
-
-def physical_files(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet files under ``path`` with their sizes, without reading their content."""
-    validate_source(spark, path)
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-            .load(path).select("path", "length", "modificationTime"))

@@ -38,7 +38,7 @@ from tidewater.schema import (
     STATUS_LOADED, STATUS_MISALIGNED,
 )
 from tidewater.sinks import files
-from tidewater.sources.landing import spread, validate_source
+from tidewater.sources.landing import validate_source
 
 
 @dataclass
@@ -90,7 +90,7 @@ class _MicroBatchLoader:
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
         interval = Interval().start()
-        rows = spread(df).persist()
+        rows = df.persist()
         try:
             outcomes = ingest.batch_outcomes(rows, self.target, self.batch_rows).cache()
             summary = ingest.status_summary(outcomes)
@@ -100,8 +100,9 @@ class _MicroBatchLoader:
                 ingest.loaded_rows(clean, outcomes, self.target, self.batch_rows, summary) \
                     .write.mode("overwrite").parquet(target_dir)
             if STATUS_FAILED in summary or STATUS_MISALIGNED in summary:
-                rejected = (ingest.quarantine_rows(clean, outcomes, self.target, self.batch_rows,
-                                                   summary)
+                refused = ingest.source_rows_of_rejected(rows, outcomes, self.batch_rows)
+                rejected = (ingest.quarantine_rows(ingest.keyed_clean(refused, self.batch_rows),
+                                                   outcomes, self.target, self.batch_rows)
                             .withColumn("stream_id", F.lit(self.load.stream_id).cast("bigint"))
                             .withColumn("epoch", F.lit(epoch_id).cast("bigint")))
                 files.write_quarantine(rejected, self.load.quarantine_path,
@@ -149,13 +150,15 @@ def run_incremental_load(spark: SparkSession, landing_dir: str, target: ingest.T
                          work_dir: str, max_files_per_trigger: int = 1,
                          batch_rows: int = DEFAULT_BATCH_ROWS,
                          stop_after: int | None = None,
-                         stream_id: int | None = None) -> StreamLoad:
+                         stream_id: int | None = None,
+                         trigger: dict | None = None) -> StreamLoad:
     """Load ``landing_dir`` into the Parquet target under ``work_dir`` as a stream.
 
     Runs with an available-now trigger until every file is consumed, or, with
     ``stop_after``, stops the query once that many micro-batches have been
     loaded (the next one may be cut off mid-write). Calling it again with the
-    same ``work_dir`` and ``stream_id`` resumes from the checkpoint.
+    same ``work_dir`` and ``stream_id`` resumes from the checkpoint. ``trigger`` sets the
+    pace instead, e.g. ``{"processingTime": "30 seconds"}``, which keeps running.
     """
     load = StreamLoad(landing_dir, f"{work_dir}/{target.name}", f"{work_dir}/checkpoint",
                       f"{work_dir}/quarantine", f"{work_dir}/metrics",
@@ -167,7 +170,7 @@ def run_incremental_load(spark: SparkSession, landing_dir: str, target: ingest.T
     loader = _MicroBatchLoader(load, target, batch_rows, stop_after)
     query = (source.writeStream.foreachBatch(loader)
              .option("checkpointLocation", load.checkpoint_path)
-             .trigger(availableNow=True)
+             .trigger(**(trigger or {"availableNow": True}))
              .start())
     if stop_after is None:
         query.awaitTermination()

@@ -35,21 +35,27 @@ def per_minute_windows(log: DataFrame) -> DataFrame:
                  F.avg(F.when(positive(rps), rps)).alias("mean_rows_per_second")))
 
 
+WINDOWS_SCHEMA = ("run_id bigint, window_start timestamp_ntz, batches bigint, "
+                  "rows_processed bigint, mean_rows_per_second double")
+_IN_MEMORY = "HDFSBackedStateStoreProvider"  # the provider when none is set
+
+
 def run_throughput_per_minute(spark: SparkSession, log_dir: str, work_dir: str,
                               pattern: str = "*.parquet",
                               max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the aggregation over every log file in ``log_dir`` and return the final windows.
+    """Run the aggregation over ``log_dir``, a log file or a folder of them, and return the final windows.
 
     Each micro-batch writes the complete result so far to its own epoch
     folder under ``work_dir/windows``; the newest finished one is returned.
     """
     provider = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(provider, "").endswith("HDFSBackedStateStoreProvider"):
+    if (spark.conf.get(provider, None) or _IN_MEMORY).endswith(_IN_MEMORY):
         spark.conf.set(provider, ROCKSDB_PROVIDER)
+    log = log_dir.rstrip("/")  # read as a pattern that fits this name only: a plain path must be a folder
     stream = (spark.readStream.schema(METRICS_LOG_SCHEMA)
               .option("pathGlobFilter", pattern)
               .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(log_dir))
+              .parquet(f"{log[:-1]}[{log[-1]}]"))
     out = f"{work_dir}/windows"
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
@@ -68,6 +74,8 @@ def latest_windows(spark: SparkSession, out: str) -> DataFrame:
     """The complete result of the newest finished epoch."""
     from tidewater.sources.landing import _hadoop_path
     hpath, fs = _hadoop_path(spark, out)
+    if not fs.exists(hpath):  # the log held no rows, so no micro-batch ran
+        return spark.createDataFrame([], WINDOWS_SCHEMA)
     done = sorted(s.getPath().getName() for s in fs.listStatus(hpath)
                   if fs.exists(s.getPath().suffix("/_SUCCESS")))
     return spark.read.parquet(f"{out}/{done[-1]}")
