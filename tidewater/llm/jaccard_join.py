@@ -108,42 +108,43 @@ def _deal(width: int, buckets: int):
     return run
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one bucket, the shingles that occur in two sets or more, by set, with a class of how many."""
-    sets, sizes, owner, shingles = [], [], [], []
-    at = 0
-    for s, z, c, x in zip(*(table.column(k).to_pylist() for k in ("sets", "sizes", "counts", "shingles"))):
-        s = np.frombuffer(s, np.int64)
-        sets.append(s)
-        sizes.append(np.frombuffer(z, "<u4"))
-        owner.append(np.repeat(np.arange(at, at + len(s), dtype=np.int32), np.frombuffer(c, "<u4")))
-        shingles.append(_unpack(x))
-        at += len(s)
-    sets, sizes, owner, shingles = map(np.concatenate, (sets, sizes, owner, shingles))
-    order = np.argsort(shingles)
-    shingles, owner = shingles[order], owner[order]
-    same = shingles[1:] == shingles[:-1]
-    keep = np.r_[same, False] | np.r_[False, same]
-    shingles, owner = shingles[keep], owner[keep]
-    names, owner = np.unique(sets, return_inverse=True)[0], np.searchsorted(np.unique(sets), sets)[owner]
-    by_name = np.zeros(len(names), np.uint32)
-    by_name[np.searchsorted(names, sets)] = sizes
-    order = np.lexsort((owner, shingles))  # a set that several tasks sent counts once
-    shingles, owner = shingles[order], owner[order]
-    once = np.r_[True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])] if len(shingles) else np.zeros(0, bool)
-    shingles, owner = shingles[once], owner[once]
-    _, group, count = np.unique(shingles, return_inverse=True, return_counts=True)
-    length = np.minimum(np.round(8 * np.log2(np.maximum(count, 1))), 255).astype(np.uint8)[group]
-    keep = count[group] > 1
-    shingles, owner, length = shingles[keep], owner[keep], length[keep]
-    order = np.argsort(owner, kind="stable")
-    shingles, owner, length = shingles[order], owner[order], length[order]
-    mine, first = np.unique(owner, return_index=True)
-    cuts = np.r_[first, len(owner)]
-    return pa.table([
-        pa.array(names[mine], pa.int64()), pa.array(by_name[mine].astype(np.int64)),
-        pa.array([_pack(shingles[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-        pa.array([length[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["signature", "n", "shingles", "lengths"])
+def _dealt(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Sets and sizes of all rows of ``_deal`` or ``_shared``, and each shingle with the place of its set."""
+    sets, sizes, counts = (np.concatenate([np.frombuffer(x, t) for x in table.column(k).to_pylist()])
+                           for k, t in (("sets", np.int64), ("sizes", "<u4"), ("counts", "<u4")))
+    return sets, sizes, np.repeat(np.arange(len(sets), dtype=np.int32), counts), np.concatenate([_unpack(x) for x in table.column("shingles").to_pylist()])
+
+
+def _shared(parts: int):
+    """Of one bucket, the shingles that occur in two sets or more, with a class of how many, dealt out by set."""
+    def run(table: pa.Table) -> pa.Table:
+        sets, sizes, owner, shingles = _dealt(table)
+        order = np.argsort(shingles)
+        shingles, owner = shingles[order], owner[order]
+        same = shingles[1:] == shingles[:-1]
+        keep = np.r_[same, False] | np.r_[False, same]
+        shingles, owner = shingles[keep], owner[keep]
+        names, first, place = np.unique(sets, return_index=True, return_inverse=True)
+        sizes, owner = sizes[first], place[owner]
+        order = np.lexsort((owner, shingles))  # a set that several tasks sent counts once
+        shingles, owner = shingles[order], owner[order]
+        once = np.r_[True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])][:len(shingles)]
+        shingles, owner = shingles[once], owner[once]
+        _, group, count = np.unique(shingles, return_inverse=True, return_counts=True)
+        length = np.minimum(np.round(8 * np.log2(np.maximum(count, 1))), 255).astype(np.uint8)[group]
+        keep = count[group] > 1
+        shingles, owner, length = shingles[keep], owner[keep], length[keep]
+        part = names[owner] % parts
+        order = np.lexsort((owner, part))
+        shingles, owner, length, part = shingles[order], owner[order], length[order], part[order]
+        rows = []
+        for k in np.unique(part):
+            a, b = np.searchsorted(part, [k, k + 1])
+            mine, n = np.unique(owner[a:b], return_counts=True)
+            rows.append((int(k), names[mine].tobytes(), sizes[mine].astype("<u4").tobytes(), n.astype("<u4").tobytes(), _pack(shingles[a:b]), length[a:b].tobytes()))
+        return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate([pa.int32()] + [pa.binary()] * 5)],
+                        ["part", "sets", "sizes", "counts", "shingles", "lengths"])
+    return run
 
 
 def _needed(n: np.ndarray | int, percent: int):
@@ -152,20 +153,20 @@ def _needed(n: np.ndarray | int, percent: int):
 
 
 def _short_lists(percent: int):
-    """Texts that can still have a partner: their shared shingles, shortest lists first, and how many lists are short."""
-    def run(batches):
-        for batch in batches:
-            rows = []
-            for name, n, shingles, lengths in zip(*(batch.column(k).to_pylist() for k in range(4))):
-                shingles = np.concatenate([_unpack(x) for x in shingles])
-                short = len(shingles) - _needed(n, percent) + 1
-                if short > 0:
-                    lengths = np.frombuffer(b"".join(lengths), np.uint8)
-                    shingles = shingles[np.lexsort((shingles, lengths))]
-                    rows.append((name, n, _pack(shingles), shingles[:short].astype(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
-                ["signature", "n", "shingles", "short"])
+    """Texts that can still have a partner: their shared shingles, shortest lists first, and those whose lists are short."""
+    def run(table: pa.Table) -> pa.Table:
+        sets, sizes, owner, shingles = _dealt(table)
+        lengths = np.frombuffer(b"".join(table.column("lengths").to_pylist()), np.uint8)
+        names, first, place = np.unique(sets, return_index=True, return_inverse=True)
+        owner = place[owner]
+        order = np.lexsort((shingles, lengths, owner))
+        shingles, cuts = shingles[order], np.searchsorted(owner[order], np.arange(len(names) + 1))
+        short = np.diff(cuts) - _needed(sizes[first].astype(np.int64), percent) + 1
+        kept = np.flatnonzero(short > 0)
+        return pa.table([
+            pa.array(names[kept]), pa.array(sizes[first][kept].astype(np.int64)),
+            pa.array([_pack(shingles[cuts[i]:cuts[i + 1]]) for i in kept], pa.binary()),
+            pa.array([shingles[cuts[i]:cuts[i] + short[i]].astype(np.int64) for i in kept], pa.list_(pa.int64()))], ["signature", "n", "shingles", "short"])
     return run
 
 
@@ -240,9 +241,8 @@ def jaccard_components(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     buckets = 1 + total // BUCKET_SHINGLES
 
     shared = (docs.select("text").mapInArrow(_deal(words, buckets), "bucket int, sets binary, sizes binary, counts binary, shingles binary")
-              .groupBy("bucket").applyInArrow(_shared, "signature bigint, n bigint, shingles binary, lengths binary"))
-    texts = (shared.groupBy("signature").agg(F.first("n").alias("n"), F.collect_list("shingles").alias("shingles"), F.collect_list("lengths").alias("lengths"))
-             .mapInArrow(_short_lists(percent), "signature bigint, n bigint, shingles binary, short array<bigint>").checkpoint())
+              .groupBy("bucket").applyInArrow(_shared(buckets), "part int, sets binary, sizes binary, counts binary, shingles binary, lengths binary"))
+    texts = shared.groupBy("part").applyInArrow(_short_lists(percent), "signature bigint, n bigint, shingles binary, short array<bigint>").checkpoint()
 
     lists = texts.select("signature", F.explode("short").alias("shingle"))
     heads = lists.groupBy("shingle").agg(F.min("signature").alias("head"), F.max("signature").alias("tail")).where("head < tail")
