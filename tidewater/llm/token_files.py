@@ -16,8 +16,11 @@ is a prefix sum over the manifest.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,54 +34,93 @@ from tidewater.session import checkpoint_root
 
 _SPACE = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _MANIFEST = "part int, path string, width int, n_null bigint, n_docs bigint, n_tokens bigint"
-#: Documents that are encoded together.
-_RUN = 2000
+#: Bytes of text that are encoded together, and words whose ids a worker remembers.
+_RUN_BYTES, _REMEMBERED = 8 << 20, 1_500_000
 
 
 class BatchEncoder:
-    """Encodes many texts with a byte-level BPE tokenizer, each distinct word of a batch once.
+    """Encodes many texts with a byte-level BPE tokenizer, each distinct word once while it is remembered.
 
-    The tokenizer's pattern always cuts before a space, unless that space has
-    white space on both sides or ends a run at the end of the text. Texts with
-    such a space are encoded whole.
+    Such a tokenizer always cuts before a space, unless that space has white
+    space on both sides or ends a run at the end of the text. So texts are cut at
+    spaces, and those with such a space are encoded whole. The strings of special
+    tokens are ordinary text.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-
-    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        n = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(n.sum())), n
+        self.tokenizer.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts one after the other, and how many each has."""
+        ids, n = array("I"), []
+        for at in range(0, len(texts), 4096):
+            for found in self.tokenizer.encode_batch(texts.slice(at, 4096).to_pylist(), add_special_tokens=False):
+                own = found.ids
+                ids.extend(own)
+                n.append(len(own))
+        return np.array(ids, np.uint32), np.array(n, np.int64)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``words`` stands among those remembered; new ones are encoded."""
+        if len(self.words) > _REMEMBERED:
+            self._forget()
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        if len(new):
+            ids, n = self._encode(new)
+            at = at.to_numpy(zero_copy_only=False)
+            at[np.isnan(at)] = len(self.words) + np.arange(len(new))
+            self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate([self.ids, ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(n)])
+        return np.asarray(at).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and how many each text has."""
-        whole = pc.match_substring_regex(texts, f"{_SPACE} ({_SPACE}|$)").to_numpy(zero_copy_only=False)
-        words = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
+        whole = pc.match_substring_regex(texts, f"{_SPACE} ({_SPACE}|$)")
+        words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         ends = words.offsets.to_numpy().astype(np.int64)
         ends = ends - ends[0]
         first = np.zeros(ends[-1], bool)
         first[ends[:-1]] = True
         flat = words.flatten()
-        spaced = pc.if_else(pa.array(first), flat, pc.binary_join_element_wise("", flat, " ")).dictionary_encode()
-        ids, n = self._ids(spaced.dictionary.to_pylist())
-        return self._gather(spaced.indices.to_numpy(), ends, ids, n, whole, texts)
-
-    def _gather(self, pick, ends, ids, n, whole, texts):
-        at = np.r_[0, np.cumsum(n)]
-        size = n[pick]
+        flat = pc.if_else(pa.array(first), flat, pc.binary_join_element_wise("", flat, " ")).dictionary_encode()
+        pick = self._places(flat.dictionary)[flat.indices.to_numpy()]
+        size = np.diff(self.ends)[pick]
         before = np.r_[0, np.cumsum(size)]
-        every = ids[np.repeat(at[pick] - before[:-1], size) + np.arange(before[-1])]
+        every = self.ids[np.repeat(self.ends[pick] - before[:-1], size) + np.arange(before[-1])]
         lengths = before[ends[1:]] - before[ends[:-1]]
-        if whole.any():
-            odd, m = self._ids(texts.filter(pa.array(whole)).to_pylist())
-            every = np.insert(every, np.repeat(before[ends[:-1]][whole], m), odd)
-            lengths[whole] = m
+        if pc.any(whole).as_py():
+            odd, n = self._encode(texts.filter(whole))
+            whole = whole.to_numpy(zero_copy_only=False)
+            lengths[whole] = n
+            every = np.insert(every, np.repeat(before[ends[:-1]][whole], n), odd)
         return every, lengths
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> BatchEncoder:
+    """One encoder for all tasks of a worker, which has one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return BatchEncoder(definition)
+
+
+def _runs(texts: pa.Array):
+    """Begin and length of runs of texts with about ``_RUN_BYTES`` bytes."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _RUN_BYTES, "right")))
+        yield at, to - at
+        at = to
+
+
 def _open(folder: str):
     return pyarrow.fs.FileSystem.from_uri(folder)
 
@@ -88,15 +130,16 @@ def _write(folder: str, definition: str, end_id: int, width: int):
         part, encoder, files, name = TaskContext.get().partitionId(), None, None, ""
         n_null = n_docs = n_tokens = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, _RUN):
-                rows = batch.slice(at, _RUN)
+            texts = batch.column(1).cast(pa.string()).fill_null("")
+            for at, n_rows in _runs(texts):
+                rows = batch.slice(at, n_rows)
                 if files is None:
-                    encoder = BatchEncoder(definition)
+                    encoder = _encoder(definition)
                     system, path = _open(folder)
                     name = f"part-{part:06d}-{uuid.uuid4().hex}"
                     files = [system.open_output_stream(f"{path}/{name}.{kind}") for kind in ("bin", "idx", "doc")]
                     files[1].write(np.zeros(1, "<u8").tobytes())
-                ids, n = encoder.encode(rows.column(1).cast(pa.string()).fill_null(""))
+                ids, n = encoder.encode(texts.slice(at, n_rows))
                 ends = np.cumsum(n)
                 ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(n) + 1)
                 files[0].write(ids.astype(f"<u{width}").tobytes())
