@@ -509,3 +509,19 @@ def batch_time_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processing time per batch number (the batch-time series of the report)."""
     from tidewater.operators import metrics
     return metrics.batch_time_series(metrics_log(spark, tables_dir))
+
+
+def coordinate_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset, records that load with impossible coordinates or (0, 0); the records are written as a table."""
+    from tidewater.operators import reports
+    from tidewater.plans import ingest
+    located = reports.located_records(occurrences(spark, tables_dir))
+    reports.flagged_records(located).write.parquet(
+        f"{ingest.new_run_dir(spark, 'coordinate-range')}/flagged_records")
+    return reports.coordinate_range_report(located)
+
+
+def landing_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file, how long before its landing its records last changed."""
+    from tidewater.operators import reports
+    return reports.landing_freshness(occurrences(spark, tables_dir))
