@@ -57,7 +57,7 @@ def is_missing(x: str, dtype: T.DataType) -> str:
 
 
 # The JVM's exponent spelling of a double: sign, leading digit, fraction, exponent.
-_SCIENTIFIC = "^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$"
+_SCIENTIFIC = "^(-?)([0-9])[.]([0-9]+)[Ee][+]?(-?[0-9]+)$"
 
 
 def double_text(x: str) -> str:
@@ -65,10 +65,17 @@ def double_text(x: str) -> str:
 
     The JVM spells large and small values with an exponent (``1.0E20``); the
     decimal point is moved instead, and a trailing ``.0`` is dropped, so 6.5
-    gives ``6.5``, 3.0 gives ``3`` and NaN gives ``NaN``.
+    gives ``6.5``, 3.0 gives ``3`` and NaN gives ``NaN``. Some JVMs spell a few
+    such values with a digit too many (1e23 as ``9.999999999999999E22``), so one
+    digit fewer is tried first.
     """
-    s = f"CAST(CAST({x} AS DOUBLE) AS STRING)"
+    number = f"CAST({x} AS DOUBLE)"
     p = f"'{_SCIENTIFIC}'"
+    digits_after = f"length(regexp_extract(CAST({number} AS STRING), {p}, 3))"
+    fewer = f"format_string(concat('%.', {digits_after} - 1, 'e'), {number})"
+    spelled = (f"CASE WHEN {digits_after} > 1 AND CAST({fewer} AS DOUBLE) = {number} "
+               f"THEN {fewer} ELSE CAST({number} AS STRING) END")
+    s = "s"
     digits = (f"concat(regexp_extract({s}, {p}, 2), "
               f"regexp_replace(regexp_extract({s}, {p}, 3), '0+$', ''))")
     point = f"(CAST(regexp_extract({s}, {p}, 4) AS INT) + 1)"
@@ -79,7 +86,7 @@ def double_text(x: str) -> str:
                 f"substring({digits}, {point} + 1)) END")
     plain = (f"CASE WHEN {s} RLIKE {p} THEN concat(regexp_extract({s}, {p}, 1), {expanded}) "
              f"ELSE {s} END")
-    return f"regexp_replace({plain}, '[.]0$', '')"
+    return f"transform(array({spelled}), s -> regexp_replace({plain}, '[.]0$', ''))[0]"
 
 
 # ---------------------------------------------------------------- whole numbers

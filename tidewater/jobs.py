@@ -525,3 +525,15 @@ def landing_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file, how long before its landing its records last changed."""
     from tidewater.operators import reports
     return reports.landing_freshness(occurrences(spark, tables_dir))
+
+
+def taxon_richness_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and distinct taxa in each one-degree cell, for a biodiversity map."""
+    from tidewater.operators import reports
+    return reports.taxon_richness_grid(occurrences(spark, tables_dir))
+
+
+def record_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each record, when it was replaced and which columns it changed."""
+    from tidewater.operators import history
+    return history.record_version_history(occurrences(spark, tables_dir))

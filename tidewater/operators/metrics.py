@@ -188,7 +188,8 @@ def batch_id_gaps(log: DataFrame, range_rows: int = 100_000) -> DataFrame:
 
     Distinct batch numbers are bucketed by value range, so a window never
     holds more than ``range_rows`` of them; the largest number of each earlier
-    bucket of the run carries the gaps across bucket edges.
+    bucket of the run carries the gaps across bucket edges. Long gaps are cut
+    into ranges of as many numbers, which are spread before they are listed.
     """
     present = (log.where(F.col("run_id").isNotNull() & (F.col("batch_id") >= 0))
                .select("run_id", "batch_id").distinct()
@@ -202,8 +203,10 @@ def batch_id_gaps(log: DataFrame, range_rows: int = 100_000) -> DataFrame:
                  .withColumn("__prev", F.coalesce(F.lag("batch_id").over(in_bucket),
                                                   F.col("__carry"), F.lit(-1))))
     gaps = with_prev.where(F.col("batch_id") - F.col("__prev") > 1)
-    return gaps.select("run_id", F.explode(F.sequence(F.col("__prev") + 1,
-                                                      F.col("batch_id") - 1)).alias("batch_id"))
+    ranges = gaps.select("run_id", (F.col("batch_id") - 1).alias("__last"), F.explode(F.sequence(
+        F.col("__prev") + 1, F.col("batch_id") - 1, F.lit(range_rows))).alias("__first"))
+    return ranges.repartition("run_id", "__first").select("run_id", F.explode(F.sequence(
+        F.col("__first"), F.least("__last", F.col("__first") + (range_rows - 1)))).alias("batch_id"))
 
 
 def format_stamps(log: DataFrame) -> DataFrame:

@@ -170,3 +170,20 @@ NAN_TO_NULL_SQL = "SELECT " + ", ".join(
     f"CASE WHEN {_nan(_q(f.name))} THEN NULL ELSE {_q(f.name)} END AS {_q(f.name)}"
     if isinstance(f.dataType, T.DoubleType) else _q(f.name)
     for f in OCCURRENCE_SCHEMA.fields) + " FROM occurrence"
+
+# A cell is named by its south-west corner; whole-number taxon ids count, others are missing.
+TAXON_RICHNESS_GRID_SQL = """
+WITH latest AS (
+  SELECT * FROM occurrence
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified DESC NULLS LAST, landed_at DESC,
+                             source_file DESC, file_row DESC) = 1)
+SELECT CAST(least(floor(decimalLatitude), 89) AS INTEGER) AS cell_latitude,
+       CAST(CASE WHEN decimalLongitude = 180 THEN -180 ELSE floor(decimalLongitude) END AS INTEGER)
+         AS cell_longitude,
+       count(*) AS records,
+       count(DISTINCT CASE WHEN aphiaid = floor(aphiaid) THEN aphiaid END) AS taxa
+FROM latest
+WHERE decimalLatitude BETWEEN -90 AND 90 AND decimalLongitude BETWEEN -180 AND 180
+  AND absence IS DISTINCT FROM true
+GROUP BY ALL
+"""

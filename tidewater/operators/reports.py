@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.cleaning import coordinates_present
+from tidewater.operators.cleaning import coerce_integers, coordinates_present
+from tidewater.operators.dedupe import VERSION_ORDER, latest_version_per_key
 
 
 def located_records(occ: DataFrame) -> DataFrame:
@@ -37,3 +38,21 @@ def landing_freshness(occ: DataFrame) -> DataFrame:
             .agg(F.max("landed_at").alias("landed_at"), F.max("modified").alias("latest_modified"))
             .withColumn("delay_seconds", F.expr(
                 "CAST(CAST(CAST(landed_at - latest_modified AS INTERVAL SECOND) AS DECIMAL(18, 6)) AS DOUBLE)")))
+
+
+def taxon_richness_grid(occ: DataFrame) -> DataFrame:
+    """Records and distinct taxa per one-degree cell, from the current version of each record.
+
+    A cell is named by its south-west corner. The north pole belongs to the cell
+    below it, and longitude 180 is the meridian -180. Records of an absence and
+    coordinates beyond WGS84 don't count.
+    """
+    latest = latest_version_per_key(occ.select(
+        "id", *VERSION_ORDER, "decimalLatitude", "decimalLongitude", "aphiaid", "absence"))
+    lat, lon = F.col("decimalLatitude"), F.col("decimalLongitude")
+    present = latest.where(lat.between(-90, 90) & lon.between(-180, 180)
+                           & ~F.coalesce(F.col("absence"), F.lit(False)))
+    return (coerce_integers(present, ["aphiaid"])
+            .groupBy(F.least(F.floor(lat), F.lit(89)).cast("int").alias("cell_latitude"),
+                     F.when(lon == 180, -180).otherwise(F.floor(lon)).cast("int").alias("cell_longitude"))
+            .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("aphiaid").alias("taxa")))
