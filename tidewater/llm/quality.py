@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.expressions import let
+from tidewater.llm.joins import broadcast_if_small
 from tidewater.session import checkpoint_root
 
 #: Share of a group's documents that the estimate rests on.
@@ -107,11 +108,11 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     """
     middle = rows.groupBy("grp").agg(*(F.percentile_approx(F.col("x")[i], 0.5, 1000).alias(f"m{i}") for i in range(_N)))
     eye = F.array(*(F.lit(1 / LEAST_SPREAD[i] if i == j else 0.0) for i in range(_N) for j in range(_N)))
-    held = middle.select("grp", F.array(*(f"m{i}" for i in range(_N))).alias("mean"), eye.alias("white")).checkpoint()
+    held = broadcast_if_small(middle.select("grp", F.array(*(f"m{i}" for i in range(_N))).alias("mean"), eye.alias("white")))
     for _ in range(STEPS):
         far = rows.join(held, "grp").select("grp", "x", _distance().alias("d"))
-        cut = far.groupBy("grp").agg(F.percentile_approx("d", CORE, 1000).alias("cut"))
-        held = _estimate(far.join(cut, "grp").where("d <= cut")).checkpoint()
+        cut = broadcast_if_small(far.groupBy("grp").agg(F.percentile_approx("d", CORE, 1000).alias("cut")))
+        held = broadcast_if_small(_estimate(far.join(cut, "grp").where("d <= cut")))
     spread = rows.join(held, "grp").groupBy("grp").agg(F.count("*").alias("n"), F.percentile_approx(_distance(), 0.5, 1000).alias("median"))
     return held.join(spread, "grp").select("grp", "n", "mean", "white", F.greatest(F.col("median") / MEDIAN, F.lit(1.0)).alias("scale")).checkpoint()
 
@@ -134,7 +135,7 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: int = 5
     estimates = robust_estimates(rows.where("not base_failed").select(F.explode("groups").alias("grp"), "x")).where(F.col("n") >= LEAST_GROUP)
 
     ranked = rows.select("groups").distinct().select("groups", F.posexplode("groups").alias("rank", "grp")).join(estimates, "grp")
-    chosen = ranked.groupBy("groups").agg(F.min_by(F.struct("mean", "white", "scale"), "rank").alias("e")).select("groups", "e.*")
+    chosen = broadcast_if_small(ranked.groupBy("groups").agg(F.min_by(F.struct("mean", "white", "scale"), "rank").alias("e")).select("groups", "e.*"))
     counts = [c for c in rows.columns if c not in ("groups", "x")]
     return (rows.join(chosen, "groups", "left").select(*counts, (_distance() / F.col("scale")).alias("distance"))
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= LIMIT, F.lit(True))))
