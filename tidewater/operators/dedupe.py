@@ -45,8 +45,3 @@ def upsert_by_key(current: DataFrame | None, incoming: DataFrame, key: str = "id
     """Merge ``incoming`` into ``current``: one latest version per key."""
     merged = incoming if current is None else current.unionByName(incoming)
     return latest_version_per_key(merged, key, order)
-
-
-def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per ``keys`` when rows sharing them are identical replays."""
-    return df.dropDuplicates(list(keys))
