@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import ingest
+from tidewater.plans.salvage import salvage_rejected
 from tidewater.schema import OCCURRENCE_SCHEMA
+from tidewater.sinks.files import QUARANTINE_CSV_OPTIONS
 from tidewater.streaming import incremental
 
 COLUMNS = [f.name for f in OCCURRENCE_SCHEMA.fields]
@@ -102,6 +104,36 @@ def test_ingest_writes_target_quarantine_and_metrics(spark, landing, scratch):
     assert profile["decimalLongitude"] == 3 and profile["decimalLatitude"] == 1
 
 
+def test_salvage_loads_good_rows_of_rejected_batches_once(spark, landing, scratch):
+    t0 = dt.datetime(2025, 7, 1, 10, 0)
+    more = spark.createDataFrame([_row("landing/a.parquet", i, t0, id=i_d) for i, i_d in ((6, "good"), (6, "good"), (7, None))],
+                                 OCCURRENCE_SCHEMA)
+    occ = landing.union(more)
+    load = ingest.ingest(spark, occ, core_target(), f"{scratch}/core", scratch, batch_rows=4)
+    before = load.target(spark).count()
+    got = salvage_rejected(spark, occ, core_target(), load, 4)
+    rows = [("landing/a.parquet", 4, "landing/a.parquet-4", "kept", ["basisOfRecord"]),
+            ("landing/a.parquet", 6, "good", "recovered", []), ("landing/a.parquet", 6, "good", "recovered", []),
+            ("landing/a.parquet", 7, None, "kept", ["id"])]
+    assert sorted((tuple(r)[1:] for r in got.collect()), key=lambda r: r[1]) == rows
+    assert {r["batch_id"] for r in got.collect()} == {2}
+    target = load.target(spark)
+    assert target.columns == core_target().names and target.count() == before + 2
+    left = spark.read.options(**QUARANTINE_CSV_OPTIONS).csv(f"{scratch}/quarantine_left")
+    assert sorted(r["bad_columns"] for r in left.collect()) == ['["basisOfRecord"]', '["id"]']
+    again = salvage_rejected(spark, occ, core_target(), load, 4).collect()
+    assert len(again) == 2 and {r["outcome"] for r in again} == {"kept"}
+    assert load.target(spark).count() == before + 2
+
+
+def test_salvage_names_columns_that_the_data_lacks(spark, landing, scratch):
+    target = ingest.Target("v2", core_target().columns + [("coordinatePrecision", True, "double precision")])
+    load = ingest.ingest(spark, landing, target, f"{scratch}/v2", scratch, batch_rows=4)
+    got = salvage_rejected(spark, landing, target, load, 4).collect()
+    assert len(got) == 8 and all(r["bad_columns"][-1] == "coordinatePrecision" for r in got)
+    assert load.target(spark).count() == 0
+
+
 def test_ingest_fails_before_writing_on_empty_source(spark, landing, scratch):
     from tidewater.sources import EmptySourceError
     with pytest.raises(EmptySourceError):

@@ -250,6 +250,16 @@ def quarantine_rejected_batches(spark: SparkSession, tables_dir: str,
     return rows
 
 
+def salvage_rejected_batches(spark: SparkSession, tables_dir: str,
+                             table: str = "occurrence_core",
+                             batch_rows: int = 10_000) -> DataFrame:
+    """Load into ``table``, then recover the good rows of rejected batches; every such row's verdict."""
+    from tidewater.plans.salvage import salvage_rejected
+    load = run_ingest(spark, tables_dir, table, batch_rows)
+    return salvage_rejected(spark, occurrences(spark, tables_dir), _target(spark, tables_dir, table),
+                            load, batch_rows)
+
+
 def failed_batch_sample(spark: SparkSession, tables_dir: str, table: str = "occurrence_core",
                         batch_rows: int = 10_000) -> DataFrame:
     """First three loadable rows of each batch a load into ``table`` rejects."""
