@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import DOCS, documents, prose, words
 from tidewater.llm.chat_format import chat_digests, escape, format_chats, unescape
-from tidewater.llm.mixing import mix, mixed_documents
+from tidewater.llm.mixing import mix, mixed_documents, schedule
 from tidewater.llm.url_filter import judge_urls, mine_rules
 
 
@@ -50,6 +50,27 @@ def test_mix_reaches_targets(spark):
     assert mix(docs.limit(0)).collect() == []
 
 
+def test_sources_smaller_than_a_slot_reach_their_targets(spark):
+    sizes = {"large": (3000, 1000), "one": (1, 1000), "some": (16, 1000), "tiny": (3, 7)}
+    docs = spark.createDataFrame([(s, n) for s, (rows, n) in sizes.items() for _ in range(rows)], "source string, n int").select(
+        F.monotonically_increasing_id().alias("doc_id"), F.expr("repeat('w ', n)").alias("text"), "source")
+    for slot_words in (1000, 15_000):
+        got = mix(docs, slot_words=slot_words).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.max("slot").alias("slot")).collect()
+        assert len(got) == 4 and all(abs(r.taken - r.target) <= 1 and r.slot is not None for r in got)
+    copies = {r.source: r["count"] for r in mixed_documents(docs).groupBy("source").count().collect()}
+    assert (copies["one"], copies["some"], copies["tiny"]) == (2, 32, 6)
+
+
+def test_any_stretch_of_the_schedule_has_each_source_in_its_share(spark):
+    shares = spark.createDataFrame([("a", 5.0), ("b", 3.0), (None, 2.0)], "source string, target double")
+    got = sorted(schedule(shares, 25_000).collect())
+    assert [r.slot for r in got] == list(range(25_000))
+    for source, share in (("a", 0.5), ("b", 0.3), (None, 0.2)):
+        own = [r for r in got if r.source == source]
+        assert [r.turn for r in own] == list(range(len(own)))
+        assert all(abs(sum(r.source == source for r in got[k:k + 500]) - 500 * share) < 10 for k in range(0, 25_000, 500))
+
+
 def test_mixed_documents_repeat_rows(spark):
     docs = spark.createDataFrame(documents(), DOCS)
     out = mixed_documents(docs)

@@ -1,11 +1,14 @@
 """Mixing sources to target weights along a low-discrepancy schedule.
 
-The mix is a row of slots of equally many words. Slot i belongs to the source
+The documents of a source, in a shuffled order, form a line of words. The mix
+takes as many words of that line as the source's target says, and begins anew
+after the last, so every source reaches its target to the word.
+
+The mix is a row of slots of ``SLOT_WORDS`` words. Slot i belongs to the source
 in whose share of [0, 1) the point frac(i * golden ratio) falls, so any stretch
-of the mix holds each source in nearly its share. The documents of a source, in
-a shuffled order, form a line of words that is cut into blocks of a slot's
-length. The k-th slot of a source takes its k-th block, and begins anew after
-the last.
+of the mix holds each source in nearly its share. The k-th slot of a source has
+the k-th stretch of its line. Words that a source has no slot for, such as those
+of a source smaller than a slot, come after the last slot.
 """
 
 from __future__ import annotations
@@ -16,13 +19,15 @@ from pyspark.sql import functions as F
 from tidewater.session import checkpoint_root
 
 GOLDEN = 0.6180339887498949
-#: Slots of the whole mix, however large it is: a slot has as many words as that takes.
-SLOTS = 500_000
+#: Words of a slot at every input size: a larger mix has more slots.
+SLOT_WORDS = 1000
 MOST_REPEATS = 2
 #: Ranges of [0, 1) that points and shares are matched by.
 _CELLS = 4096
 #: Documents that are put in order together.
 _ORDERED = 2000
+#: Slots that are numbered together.
+_NUMBERED = 10_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -50,51 +55,63 @@ def targets(sizes: DataFrame, weights: tuple[float, ...], total_share: float) ->
             .select("source", "source_size", F.greatest(F.lit(0.0), F.least("most", F.col("level") * F.col("weight"))).alias("target")))
 
 
-def schedule(shares: DataFrame, slots: int = SLOTS) -> DataFrame:
+def schedule(shares: DataFrame, slots: int) -> DataFrame:
     """``slot``, ``source`` and ``turn`` (which of the source's slots it is, from 0) for ``shares`` (``source``, ``target``)."""
     end = F.sum("target").over(Window.orderBy(F.col("source").asc_nulls_last()))
     total = F.sum("target").over(Window.partitionBy())
     ranges = (shares.where("target > 0").select("source", ((end - F.col("target")) / total).alias("low"), F.when(end >= total, 1.0).otherwise(end / total).alias("high"))
               .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * _CELLS), F.least(F.floor(F.col("high") * _CELLS), F.lit(_CELLS - 1))))))
     points = shares.sparkSession.range(slots).select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN % 1).alias("point")).withColumn("cell", F.floor(F.col("point") * _CELLS))
-    return (points.join(ranges, "cell").where("point >= low and point < high")
-            .select("slot", "source", (F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1).alias("turn")))
+    owned = points.join(ranges, "cell").where("point >= low and point < high").select("slot", _key(), "source", F.floor(F.col("slot") / _NUMBERED).alias("part"))
+    before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = owned.groupBy("key", "part").agg(F.count("*").alias("n")).select("key", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    return owned.join(parts, ["key", "part"]).select(
+        "slot", "source", (F.col("base") + F.row_number().over(Window.partitionBy("key", "part").orderBy("slot")) - 1).alias("turn"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total_share: float = 1.5, slots: int = SLOTS, seed: int = 17) -> DataFrame:
-    """What the mix takes of every row of ``docs`` (``doc_id``, ``text``, ``source``).
+def _key() -> Column:
+    """The source as a text that is never null."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key")
 
-    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
-    (its source's words in the mix) and ``taken`` (the row's words in the mix,
-    repeats counted, at most ``MOST_REPEATS`` times ``size``). A null source is a
-    source of its own. Null and empty texts have size 0. Rows with equal ids are
-    separate documents. The order depends on ``seed`` and the ids only, so reruns
-    agree. An empty table gives an empty result; other columns are ignored.
-    """
+
+def _takings(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total_share: float = 1.5, seed: int = 17) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` with ``begin``, their place in their source's line, and ``taken``; and the targets of the sources."""
     checkpoint_root(docs.sparkSession)
     rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count().alias("size")).withColumn(
         "mark", F.xxhash64("doc_id", F.lit(seed))).checkpoint()
-    n, words = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     goals = targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share).checkpoint()
-    block = max(1, -(-int(words * total_share) // slots))
 
-    cell = F.floor((F.shiftright("mark", 33) + (1 << 30)) / (1 << 31) * (1 + n // _ORDERED))
-    rows = rows.withColumn("cell", cell).withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    cell = F.floor((F.shiftright("mark", 33) + (1 << 30)) / (1 << 31) * (1 + rows.count() // _ORDERED))
+    rows = rows.withColumn("cell", cell).withColumn("key", _key())
     line = Window.partitionBy("key").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = rows.groupBy("key", "cell").agg(F.sum("size").alias("n")).select("key", "cell", F.coalesce(F.sum("n").over(line), F.lit(0)).alias("base"))
     within = Window.partitionBy("key", "cell").orderBy("mark", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (rows.withColumn("begin", F.coalesce(F.sum("size").over(within), F.lit(0))).join(cells, ["key", "cell"])
-              .withColumn("begin", F.col("begin") + F.col("base")).withColumn("row", F.xxhash64("key", "begin", "doc_id", "size")))
+              .withColumn("begin", F.col("begin") + F.col("base")))
+
+    whole, length = F.round("target").cast("bigint"), F.greatest(F.col("source_size"), F.lit(1))
+    keyed = goals.select(_key(), "source_size", "target", F.floor(whole / length).alias("rounds"), (whole % length).alias("rest"))
+    last = F.least(F.col("size"), F.greatest(F.col("rest") - F.col("begin"), F.lit(0)))
+    return placed.join(keyed, "key").withColumn("taken", (F.col("rounds") * F.col("size") + last).cast("bigint")), goals
 
-    keyed = goals.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).withColumn("blocks", F.ceil(F.col("source_size") / block)).drop("source")
-    taken = (schedule(goals, max(1, round(words * total_share / block))).withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-             .join(keyed.select("key", "blocks"), "key").where(F.col("turn") < MOST_REPEATS * F.col("blocks"))
-             .groupBy("key", (F.col("turn") % F.col("blocks")).alias("block")).agg(F.count("*").alias("times")))
-    parts = (placed.where("size > 0").select("key", "begin", "size", "row", F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor((F.col("begin") + F.col("size") - 1) / block))).alias("block"))
-             .join(taken, ["key", "block"])
-             .groupBy("row", "key", "begin").agg(F.sum(F.col("times") * (F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("begin", F.col("block") * block))).alias("taken")))
-    return (placed.join(parts, ["row", "key", "begin"], "left").join(keyed, "key")
-            .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")))
+
+def mix(docs: DataFrame, slot_words: int = SLOT_WORDS, **settings) -> DataFrame:
+    """What the mix takes of every row of ``docs`` (``doc_id``, ``text``, ``source``).
+
+    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
+    (its source's words in the mix), ``taken`` (the row's words in the mix,
+    repeats counted, at most ``MOST_REPEATS`` times ``size``) and ``slot``, where
+    the row first begins in the mix; null if nothing of it is taken. ``settings``
+    are ``weights`` and ``total_share``, as in ``targets``, and ``seed``. A null source is a
+    source of its own. Null and empty texts have size 0. Rows with equal ids are
+    separate documents. The order depends on ``seed`` and the ids only, so reruns
+    agree. An empty table gives an empty result; other columns are ignored.
+    """
+    rows, goals = _takings(docs, **settings)
+    slots = int(goals.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0] // slot_words)
+    turns = schedule(goals, slots).select(_key(), "turn", "slot")
+    return (rows.withColumn("turn", F.floor(F.col("begin") / slot_words)).join(turns, ["key", "turn"], "left")
+            .select("doc_id", "source", "size", "source_size", "target", "taken", F.when(F.col("taken") > 0, F.coalesce("slot", F.lit(slots))).alias("slot")))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
@@ -103,7 +120,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     Rows without words, and rows with a null id, of which the mix can't tell one
     from another, stay once.
     """
-    times = (mix(docs, **settings).where("doc_id is not null and size > 0")
+    times = (_takings(docs, **settings)[0].where("doc_id is not null and size > 0")
              .groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")))
     return (docs.join(times, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_times", F.lit(1)))))
             .select(docs.columns))
