@@ -22,10 +22,10 @@ CORE = 0.75
 STEPS = 3
 #: Groups with fewer documents are judged by their language's estimate, and small languages by that of all.
 LEAST_GROUP = 200
-#: Median and limit of the squared distance; the median is that of a chi-squared variable with four degrees of freedom.
-MEDIAN, LIMIT = 3.357, 60.0
-#: Least standard deviation of each feature: smaller differences are never odd.
-LEAST_SPREAD = (0.05, 0.3, 1.0, 1.0)
+#: Median and limit of the squared distance: the 0.5 and 0.999 quantiles of a chi-squared variable with four degrees of freedom.
+MEDIAN, LIMIT = 3.357, 18.467
+#: Least standard deviation of each feature: smaller differences are never odd. Each is low enough for its feature to pass the limit alone.
+LEAST_SPREAD = (0.05, 0.3, 0.4, 0.8)
 _N = len(LEAST_SPREAD)
 
 
