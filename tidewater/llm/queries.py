@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.centroids import cluster_vectors
 from tidewater.llm.decontaminate import find_leaks
 from tidewater.llm.jaccard_join import jaccard_components
 from tidewater.llm.language_id import LanguageModel, is_held_out, with_language
@@ -14,6 +15,7 @@ from tidewater.llm.line_dedup import LineIndex
 from tidewater.llm.mixing import mix
 from tidewater.llm.page_text import extract_text
 from tidewater.llm.quality import judge_quality
+from tidewater.llm.suffix_tree import score_documents
 from tidewater.llm.token_files import token_digests, write_token_files
 from tidewater.llm.url_filter import judge_urls, mine_rules
 from tidewater.session import new_run_folder
@@ -85,3 +87,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("is_bad"))
     named = pages.select("url", F.regexp_extract("url", "://[^/?#]*[^?#]*?/([0-9]{1,18})", 1).try_cast("bigint").alias("doc_id"))
     return judge_urls(pages, URL_RULES, mine_rules(named.join(labels, "doc_id").select("url", "is_bad")))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, from a model that nine tenths of the documents trained."""
+    docs = _table(spark, folder, "documents")
+    return score_documents(docs, F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0)
