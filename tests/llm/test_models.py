@@ -150,7 +150,7 @@ def plain_scores(texts: list[str | None], learned: list[bool], depth: int, least
         for context, own in counts[n].items():
             size = sum(own.values())
             gain = sum(k * math.log((k - 1 + shorter * chance(context[1:], w)) / (size - 1 + shorter) / chance(context[1:], w)) for w, k in own.items())
-            states[context] = size >= least and states.get(context[1:], False) and gain > 1e-6
+            states[context] = size >= least and states.get(context[1:], False) and round(gain * 1024) > 0
     out = []
     for doc in docs:
         places = [(tuple(doc[max(0, i - depth):i]), doc[i]) for i in range(1, len(doc))]
@@ -166,7 +166,7 @@ def test_scores_match_a_plain_tree(spark, depth):
     texts = [pattern() for _ in range(150)] + [r[1] for r in documents() if len(r[1] or "") < 5000]
     rows = [(i if i % 9 else None, t, i % 10 == 0) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, score boolean")
-    got = score_documents(df, F.col("score"), depth, 3, 5.0).collect()
+    got = score_documents(df.coalesce(1), F.col("score"), depth, 3, 5.0).collect()
     want = plain_scores(texts, [not r[2] for r in rows], depth, 3, 5.0)
     order = lambda r: (r[0] is None, r[0] or 0, r[1], r[2], r[5], r[6])
     pairs = list(zip(sorted(map(tuple, got), key=order), sorted(((*r[::2], *w) for r, w in zip(rows, want)), key=order), strict=True))

@@ -33,7 +33,7 @@ from tidewater.session import new_run_folder
 #: The longest context, in words.
 DEPTH = 2
 #: How often a context must occur before its following words are looked at.
-LEAST = 8
+LEAST = 2
 #: Weight of the shorter state's distribution, in words.
 SHORTER = 200.0
 #: Words that a part, and keys that a bucket, hold.
@@ -41,7 +41,9 @@ PART_WORDS, BUCKET_KEYS = 1_500_000, 2_000_000
 _END, _START = np.uint64(1), np.uint64(2)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 #: Log-likelihoods are summed in these units, so that the order of the parts doesn't matter.
-_UNITS = 1 << 20
+_UNITS = 1 << 10
+#: Runs of words are known by the high 48 bits of their hash; zeros take no space on the way.
+_HIGH = np.uint64((1 << 64) - (1 << 16))
 
 _PART = "part bigint, rows array<bigint>, ids array<bigint>, learned array<boolean>, size array<bigint>, lead array<bigint>, words binary, places binary"
 _ASKED = "bucket int, part bigint, keys binary, numbers binary"
@@ -64,12 +66,14 @@ def _runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool]
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit integers by byte plane, so that equal bytes stand together and compress."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit integers, compressed by byte plane: equal bytes, such as the high ones of small numbers, stand together."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(data: bytes, dtype=np.int64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(dtype).ravel()
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(dtype).ravel()
 
 
 def _parts(depth: int):
@@ -82,7 +86,7 @@ def _parts(depth: int):
             rows, ids, learned, lead, words = zip(*held)
             names, places = np.unique(np.concatenate(words), return_inverse=True)
             columns = {"part": [task << 32 | k], "rows": [rows], "ids": [ids], "learned": [learned], "size": [[len(w) for w in words]],
-                       "lead": [lead], "words": [_pack(names)], "places": [places.astype("<u4").tobytes()]}
+                       "lead": [lead], "words": [_pack(names)], "places": [_pack(places)]}
             return pa.RecordBatch.from_pydict(columns, pa.schema(
                 [("part", pa.int64()), ("rows", pa.list_(pa.int64())), ("ids", pa.list_(pa.int64())), ("learned", pa.list_(pa.bool_())),
                  ("size", pa.list_(pa.int64())), ("lead", pa.list_(pa.int64())), ("words", pa.binary()), ("places", pa.binary())]))
@@ -112,7 +116,7 @@ def _work(part: dict, totals: tuple[int, int], depth: int, least: int, shorter:
     ``totals`` are the number of learned words and of different ones; they are needed after the first question.
     """
     size, lead = np.array(part["size"]), np.array(part["lead"])
-    names, places = _unpack(part["words"], np.uint64), np.frombuffer(part["places"], "<u4")
+    names, places = _unpack(part["words"], np.uint64), _unpack(part["places"])
     first, words = np.cumsum(size) - size, names[places]
     scored = np.arange(len(words)) >= np.repeat(first + lead, size)
     learned = scored & np.repeat(part["learned"], size)
@@ -134,7 +138,7 @@ def _work(part: dict, totals: tuple[int, int], depth: int, least: int, shorter:
         context, times, before, mine = context[at], times[at], chance[at], learned[at]
 
         gram, seen = np.zeros(len(words), np.uint64), np.zeros(len(words), np.int64)
-        gram[at] = mix(context * _STEP + words[at])
+        gram[at] = mix(context * _STEP + words[at]) & _HIGH
         keys, place = np.unique(gram[at], return_inverse=True)
         found = (yield keys, np.bincount(place[mine], minlength=len(keys)))[place]
         seen[at] = found
@@ -210,25 +214,33 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = DEPTH, least
     empty result.
     """
     spark = docs.sparkSession
-    folder, table = new_run_folder(spark, "suffix_tree"), f"suffix_tree_{uuid.uuid4().hex}"
-    rows = docs.select(F.col("doc_id").cast("bigint"), ~F.coalesce(held_out, F.lit(True)), F.col("text").cast("string"))
-    n_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    (rows.mapInArrow(_parts(depth), _PART).write.bucketBy(1 + n_bytes // (4 * PART_WORDS), "part")
-     .option("path", f"{folder}/parts").saveAsTable(table))
-    parts, buckets = spark.table(table).groupBy("part"), 1 + n_bytes // (6 * BUCKET_KEYS)
-
-    sums, settings = spark.createDataFrame([], _SUMS), ((0, 0), depth, least, shorter)
+    folder, name = new_run_folder(spark, "suffix_tree"), uuid.uuid4().hex
+    text = F.col("text").cast("string")
+    rows = docs.select(F.col("doc_id").cast("bigint"), ~F.coalesce(held_out, F.lit(True)), text)
+    n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    files, buckets = 1 + n_bytes // (4 * PART_WORDS), 1 + n_bytes // (6 * BUCKET_KEYS)
+
+    def keep(table: DataFrame, what: str) -> None:
+        """Adds to a table that is bucketed by part, so that parts and answers meet without another shuffle."""
+        table.write.mode("append").bucketBy(files, "part").option("path", f"{folder}/{what}").saveAsTable(f"suffix_tree_{what}_{name}")
+
+    def by_part(what: str):
+        return spark.table(f"suffix_tree_{what}_{name}").groupBy("part")
+
+    keep(rows.mapInArrow(_parts(depth), _PART), "parts")
+    keep(spark.createDataFrame([], _SUMS), "sums")
+    settings = ((0, 0), depth, least, shorter)
     for k in range(1 + 2 * depth):
-        (parts.cogroup(sums.groupBy("part")).applyInArrow(_ask(k, settings, buckets), _ASKED)
-         .groupBy("bucket").applyInArrow(_sum(k), _SUMS).write.parquet(f"{folder}/sums/{k}"))
-        sums = spark.read.schema(_SUMS).parquet(*(f"{folder}/sums/{i}" for i in range(k + 1)))
+        asked = by_part("parts").cogroup(by_part("sums")).applyInArrow(_ask(k, settings, buckets), _ASKED)
+        keep(asked.groupBy("bucket").applyInArrow(_sum(k), _SUMS).repartition(files, "part"), "sums")
         if not k:
-            found = sums.agg(F.sum("total"), F.sum("n_keys")).first()
+            found = by_part("sums").agg(F.sum("total").alias("total"), F.sum("n_keys").alias("n")).agg(F.sum("total"), F.sum("n")).first()
             settings = ((found[0] or 0, found[1] or 0), *settings[1:])
 
-    scores = parts.cogroup(sums.groupBy("part")).applyInArrow(lambda part, sums: _resumed(part, sums, 1 + 2 * depth, settings), _SCORES)
+    scores = by_part("parts").cogroup(by_part("sums")).applyInArrow(lambda part, sums: _resumed(part, sums, 1 + 2 * depth, settings), _SCORES)
     whole = scores.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("held_out").alias("held_out"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     whole.write.parquet(f"{folder}/scores")
-    spark.sql(f"DROP TABLE {table}")
+    for what in ("parts", "sums"):
+        spark.sql(f"DROP TABLE suffix_tree_{what}_{name}")
     return spark.read.parquet(f"{folder}/scores").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(settings[0][0]).cast("bigint").alias("train_tokens"), "base_score", "score")
