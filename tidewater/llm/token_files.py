@@ -17,6 +17,7 @@ is a prefix sum over the manifest.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from array import array
@@ -43,15 +44,16 @@ class BatchEncoder:
 
     Such a tokenizer always cuts before a space, unless that space has white
     space on both sides or ends a run at the end of the text. So texts are cut at
-    spaces, and those with such a space are encoded whole. The strings of special
-    tokens are ordinary text.
+    spaces, and those with such a space are encoded whole, as are those with the
+    name of a special token, which the tokenizer takes for that token.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        names = [re.escape(t.content.strip()) for t in self.tokenizer.get_added_tokens_decoder().values() if t.content.strip()]
+        self.whole = "|".join([f"{_SPACE} ({_SPACE}|$)", *names])
         self._forget()
 
     def _forget(self) -> None:
@@ -83,7 +85,7 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and how many each text has."""
-        whole = pc.match_substring_regex(texts, f"{_SPACE} ({_SPACE}|$)")
+        whole = pc.match_substring_regex(texts, self.whole)
         words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         ends = words.offsets.to_numpy().astype(np.int64)
         ends = ends - ends[0]
@@ -157,10 +159,11 @@ def _write(folder: str, definition: str, end_id: int, width: int):
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2) -> DataFrame:
     """Encodes ``docs`` (``doc_id``, ``text``) into files in ``folder`` and returns their manifest with a column ``base``.
 
-    ``folder`` is a new folder that all executors reach, as a path or an address
-    that pyarrow's file systems open. Documents come in ascending order of
+    ``folder`` is a new folder that all executors reach, on a file system that
+    both Spark and pyarrow open; without a scheme, on Spark's default one. Documents come in ascending order of
     ``doc_id``, nulls first, equal ids by text; each ends with ``end_id``. A null
-    text is an empty one. Special tokens are not added. ``base`` is the number
+    text is an empty one. Special tokens are not added; a text that holds the name
+    of one gets its id, as from the tokenizer itself. ``base`` is the number
     of ids in all partitions before. An empty table gives an empty manifest.
     """
     from tokenizers import Tokenizer
@@ -169,7 +172,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     size = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
-    folder = folder if "://" in folder else "file://" + folder.removeprefix("file:")
+    spark = docs.sparkSession
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    folder = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString().replace("file:/", "file:///", 1)
     system, path = _open(folder)
     system.create_dir(path, recursive=True)
     manifest = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -203,5 +208,6 @@ def _read(batches):
 
 def token_digests(manifest: DataFrame) -> DataFrame:
     """What the files of a manifest hold, by document: ``start`` in the corpus, ``n_tokens``, and the CRC-32 of the ids as 32-bit integers."""
-    return (manifest.select("path", "width", "n_null", "n_docs", "base").repartition("path")
+    files = manifest.count()  # given as a number, so that adaptive execution doesn't put small rows into one task
+    return (manifest.select("path", "width", "n_null", "n_docs", "base").repartition(max(1, files), "path")
             .mapInArrow(_read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
