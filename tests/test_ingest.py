@@ -111,6 +111,7 @@ def test_salvage_loads_good_rows_of_rejected_batches_once(spark, landing, scratc
     occ = landing.union(more)
     load = ingest.ingest(spark, occ, core_target(), f"{scratch}/core", scratch, batch_rows=4)
     before = load.target(spark).count()
+    assert load.quarantine(spark).count() == 4
     got = salvage_rejected(spark, occ, core_target(), load, 4)
     rows = [("landing/a.parquet", 4, "landing/a.parquet-4", "kept", ["basisOfRecord"]),
             ("landing/a.parquet", 6, "good", "recovered", []), ("landing/a.parquet", 6, "good", "recovered", []),
@@ -119,8 +120,9 @@ def test_salvage_loads_good_rows_of_rejected_batches_once(spark, landing, scratc
     assert {r["batch_id"] for r in got.collect()} == {2}
     target = load.target(spark)
     assert target.columns == core_target().names and target.count() == before + 2
-    left = spark.read.options(**QUARANTINE_CSV_OPTIONS).csv(f"{scratch}/quarantine_left")
+    left = load.quarantine(spark)
     assert sorted(r["bad_columns"] for r in left.collect()) == ['["basisOfRecord"]', '["id"]']
+    assert set(left.columns) == {"run_id", "batch_id", "reason", "bad_columns", *core_target().names}
     again = salvage_rejected(spark, occ, core_target(), load, 4).collect()
     assert len(again) == 2 and {r["outcome"] for r in again} == {"kept"}
     assert load.target(spark).count() == before + 2
@@ -132,6 +134,32 @@ def test_salvage_names_columns_that_the_data_lacks(spark, landing, scratch):
     got = salvage_rejected(spark, landing, target, load, 4).collect()
     assert len(got) == 8 and all(r["bad_columns"][-1] == "coordinatePrecision" for r in got)
     assert load.target(spark).count() == 0
+    left = load.quarantine(spark)
+    assert left.count() == 8 and {r["reason"] for r in left.collect()} == {"misaligned"}
+    assert "coordinatePrecision" not in left.columns and {"occurrenceRemarks", "scientificName", "geometry"} <= set(left.columns)
+
+
+def test_quarantine_is_empty_when_all_rows_are_recovered(spark, scratch):
+    t0 = dt.datetime(2025, 7, 1, 10, 0)
+    occ = spark.createDataFrame([_row("landing/a.parquet", i, t0) for i in range(3)], OCCURRENCE_SCHEMA)
+    load = ingest.ingest(spark, occ, core_target(), f"{scratch}/core", scratch, batch_rows=4)
+    assert load.quarantine(spark).count() == 0
+    assert salvage_rejected(spark, occ, core_target(), load, 4).count() == 0 and load.quarantine(spark).count() == 0
+
+
+def test_sample_of_rejected_batches_by_hand(spark, scratch):
+    t0 = dt.datetime(2025, 7, 1, 10, 0)
+    bad = {"basisOfRecord": ""}
+    # Made-up batches of 6 rows: one with a repeat and a row without coordinates, one with two rows, one that loads.
+    rows = [_row("landing/a.parquet", i, t0, **values) for i, values in
+            [(0, {"decimalLatitude": None}), (1, bad), (2, {}), (2, {}), (4, {}), (5, {})]]
+    rows += [_row("landing/b.parquet", i, t0, **bad) for i in range(2)] + [_row("landing/c.parquet", 0, t0)]
+    occ = spark.createDataFrame(rows, OCCURRENCE_SCHEMA)
+    outcomes = ingest.materialize(ingest.batch_outcomes(occ, core_target(), 6), f"{scratch}/batches")
+    clean = ingest.keyed_clean(ingest.source_rows_of_rejected(occ, outcomes, 6), 6)
+    got = ingest.first_rows_of_rejected(clean, outcomes, 6).orderBy("source_file", "file_row").collect()
+    assert [tuple(r)[1:3] for r in got] == [("landing/a.parquet", 1), ("landing/a.parquet", 2), ("landing/a.parquet", 2),
+                                            ("landing/b.parquet", 0), ("landing/b.parquet", 1)]
 
 
 def test_ingest_fails_before_writing_on_empty_source(spark, landing, scratch):

@@ -28,6 +28,7 @@ CASES = [
     (jobs.loaded_row_total, metrics_sql.LOADED_ROW_TOTAL_SQL),
     (jobs.running_loaded_total, metrics_sql.RUNNING_LOADED_TOTAL_SQL),
     (jobs.run_summary, metrics_sql.RUN_SUMMARY_SQL),
+    (jobs.load_time_breakdown, metrics_sql.LOAD_TIME_BREAKDOWN_SQL),
     (jobs.throughput_by_configuration, metrics_sql.THROUGHPUT_BY_CONFIGURATION_SQL),
     (jobs.rolling_throughput_by_run, metrics_sql.ROLLING_THROUGHPUT_BY_RUN_SQL),
     (jobs.performance_report, metrics_sql.PERFORMANCE_REPORT_SQL),
@@ -172,3 +173,12 @@ def test_throughput_stream_reads_files_and_folders(spark, sf_tiny, scratch):
     key = lambda df: sorted((r["run_id"], r["window_start"], r["batches"], r["rows_processed"]) for r in df.collect())
     assert key(one) == key(run_throughput_per_minute(spark, f"{scratch}/parts", f"{scratch}/b"))
     assert run_throughput_per_minute(spark, f"{scratch}/none", f"{scratch}/c").count() == 0
+
+
+def test_positions_are_renumbered_across_blocks(spark):
+    kept = [0, 1, 5, 12, 13, 14, 40, 41]
+    df = spark.createDataFrame([(p, float(p)) for p in kept], "pos bigint, v double")
+    got = ordering.renumbered(df, "pos", "n", block_rows=5)
+    assert [tuple(r) for r in got.select("pos", "n").orderBy("pos").collect()] == list(zip(kept, range(8)))
+    means = ordering.rolling_mean(got, "v", ["pos"], 3, 1, block_rows=3, numbered="n").orderBy("pos").collect()
+    assert [r["smoothed"] for r in means] == [sum(kept[max(0, i - 2):i + 1]) / min(3, i + 1) for i in range(8)]

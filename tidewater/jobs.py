@@ -430,6 +430,12 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.run_summary(load_runs(spark, tables_dir), metrics_log(spark, tables_dir))
 
 
+def load_time_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each load run's duration split into measured work, pauses and the unmeasured rest."""
+    from tidewater.operators import metrics
+    return metrics.load_time_breakdown(load_runs(spark, tables_dir), metrics_log(spark, tables_dir))
+
+
 def throughput_by_configuration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Throughput compared across run mode and configured batch size."""
     from tidewater.operators import metrics
@@ -547,3 +553,15 @@ def record_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each record, when it was replaced and which columns it changed."""
     from tidewater.operators import history
     return history.record_version_history(occurrences(spark, tables_dir))
+
+
+def occurrence_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last day that each landing row covers, and where the date came from."""
+    from tidewater.operators import dates
+    return dates.occurrence_dates(occurrences(spark, tables_dir))
+
+
+def restore_taxon_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records without a taxon id, with the ids that other records have for their name."""
+    from tidewater.operators import taxa
+    return taxa.restore_taxon_ids(occurrences(spark, tables_dir))

@@ -302,6 +302,25 @@ def run_summary(runs: DataFrame, log: DataFrame) -> DataFrame:
                 "mean_rows_per_second", "first_ts", "last_ts")
 
 
+def load_time_breakdown(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """Per load run: total time, measured work, configured pauses and the unmeasured rest, in seconds.
+
+    The load pauses once after each measured batch. Replayed log rows count
+    once. Times that involve the total are NULL for a run that never finished,
+    and the rest is NULL for a run without metrics; it is negative when the log
+    claims more time than the run took.
+    """
+    per_run = replays_removed(log.where(F.col("run_id").isNotNull())).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("batches"), F.sum("processing_time").alias("processing_seconds"))
+    total = F.expr("CAST(CAST(CAST(finished_at - started_at AS INTERVAL SECOND) AS DECIMAL(18, 6)) AS DOUBLE)")
+    rest = F.col("total_seconds") - F.col("processing_seconds") - F.col("pause_seconds")
+    return (runs.join(per_run, "run_id", "left").select(
+        "run_id", "mode", "host", "batch_rows", total.alias("total_seconds"), F.coalesce("batches", F.lit(0)).cast("bigint").alias("batches"),
+        F.coalesce("processing_seconds", F.lit(0.0)).alias("processing_seconds"),
+        (F.coalesce("batches", F.lit(0)) * F.col("throttle_seconds")).cast("double").alias("pause_seconds"))
+        .withColumn("unmeasured_seconds", F.when(F.col("batches") > 0, rest)))
+
+
 def throughput_by_configuration(runs: DataFrame, log: DataFrame) -> DataFrame:
     """Per (mode, batch_rows) of the runs: runs, batches, rows loaded, mean throughput."""
     config = runs.select("run_id", "mode", "batch_rows")
@@ -342,9 +361,9 @@ def performance_report(log: DataFrame, window: int = 10,
                                         "cpu_usage", "memory_mb", "processing_time")
     order = [F.col("timestamp").asc_nulls_last(), F.col("seq")]
     numbered = ordering.global_position(rows, order, "batch_number")
-    kept = positive_throughput(numbered)
+    kept = ordering.renumbered(positive_throughput(numbered), "batch_number", "kept_number", block_rows)
     smoothed = ordering.rolling_mean(kept, "rows_per_second", ["batch_number"], window, 1,
-                                     (), "smoothed_throughput", block_rows)
+                                     (), "smoothed_throughput", block_rows, numbered="kept_number")
     return smoothed.select("batch_number", "seq", "run_id", "timestamp", "rows_per_second",
                            "smoothed_throughput", "cpu_usage", "memory_mb", "processing_time")
 

@@ -246,3 +246,14 @@ WITH n AS (SELECT seq, rows_per_second, processing_time,
            FROM metrics_log)
 SELECT batch_number, seq, processing_time FROM n WHERE {_POSITIVE_RPS}
 """
+
+LOAD_TIME_BREAKDOWN_SQL = """
+WITH m AS (SELECT run_id, count(*) AS n, sum(processing_time) AS work
+           FROM (SELECT * FROM metrics_log QUALIFY row_number() OVER (PARTITION BY seq) = 1) GROUP BY run_id),
+     r AS (SELECT l.*, (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS total, n, work
+           FROM load_run l LEFT JOIN m ON l.run_id = m.run_id)
+SELECT run_id, mode, host, batch_rows, total AS total_seconds, coalesce(n, 0) AS batches,
+       coalesce(work, 0) AS processing_seconds, CAST(coalesce(n, 0) * throttle_seconds AS DOUBLE) AS pause_seconds,
+       total - work - n * throttle_seconds AS unmeasured_seconds
+FROM r
+"""

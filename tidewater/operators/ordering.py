@@ -71,26 +71,47 @@ def global_position(df: DataFrame, order: Sequence[str | Column], name: str = "p
 def _positioned(df: DataFrame, partition_by: Sequence[str], order: Sequence[str | Column],
                 block_rows: int) -> DataFrame:
     ordered = [*_cols(partition_by), *_cols(order)]
-    return global_position(df, ordered, "__pos").withColumn(
-        "__blk", F.floor(F.col("__pos") / F.lit(block_rows)).cast("bigint"))
+    return _in_blocks(global_position(df, ordered, "__pos"), block_rows)
+
+
+def _in_blocks(df: DataFrame, block_rows: int) -> DataFrame:
+    return df.withColumn("__blk", F.floor(F.col("__pos") / F.lit(block_rows)).cast("bigint"))
+
+
+def renumbered(df: DataFrame, position: str, name: str,
+               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... in order of ``position``, whose numbers have gaps, such as after a filter.
+
+    ``position`` already says which rows stand near each other, so blocks of it
+    are numbered on their own and nothing is range-sorted again.
+    """
+    rows = df.withColumn("__blk", F.floor(F.col(position) / F.lit(block_rows)).cast("bigint"))
+    earlier = Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)  # a row for each block
+    offsets = (rows.groupBy("__blk").agg(F.count(F.lit(1)).alias("__n"))
+               .select("__blk", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off")))
+    inside = F.row_number().over(Window.partitionBy("__blk").orderBy(position))
+    return (rows.join(offsets, "__blk").withColumn(name, (F.col("__off") + inside - 1).cast("bigint"))
+            .drop("__blk", "__off"))
 
 
 def rolling_mean(df: DataFrame, value: str, order: Sequence[str | Column], window: int,
                  min_periods: int | None = None, partition_by: Sequence[str] = (),
                  out: str = "smoothed", block_rows: int = DEFAULT_BLOCK_ROWS,
-                 position: str | None = None) -> DataFrame:
+                 position: str | None = None, numbered: str | None = None) -> DataFrame:
     """Mean of ``value`` over each row and up to ``window - 1`` rows before it.
 
     Like ``rolling(window, min_periods).mean()`` in order ``order`` within each
     ``partition_by`` series: NULL unless at least ``min_periods`` (default
     ``window``) non-NULL values are in the window. ``position`` keeps the
-    row's 0-based position in the whole order under that name.
+    row's 0-based position in the whole order under that name. ``numbered``
+    names a column that already holds that position; rows aren't sorted again then.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     min_periods = window if min_periods is None else min_periods
     block_rows = max(block_rows, window)
-    pos = _positioned(df, partition_by, order, block_rows)
+    pos = _in_blocks(df.withColumn("__pos", F.col(numbered)), block_rows) if numbered \
+        else _positioned(df, partition_by, order, block_rows)
     carry = F.col("__pos") % block_rows >= block_rows - (window - 1)
     expanded = (pos.withColumn("__home", F.col("__blk"))
                 .withColumn("__blk", F.explode(

@@ -376,6 +376,19 @@ class LoadResult:
     def null_profile(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.profile_path)
 
+    @property
+    def salvaged_quarantine_path(self) -> str:
+        """Where a salvage writes the quarantine anew, without the rows that it recovered."""
+        return f"{self.run_dir}/quarantine_after_salvage"
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Rows in quarantine now: those that a finished salvage left there, else all that the load rejected."""
+        salvaged = files.exists(spark, f"{self.salvaged_quarantine_path}/_SUCCESS")
+        path = self.salvaged_quarantine_path if salvaged else self.quarantine_path
+        if not files.exists(spark, path) or not files.has_folders(spark, path):
+            return spark.createDataFrame([], "reason string, run_id int, batch_id int")
+        return spark.read.options(**files.QUARANTINE_CSV_OPTIONS).csv(path)
+
 
 def ingest(spark: SparkSession, occ: DataFrame, target: Target, target_path: str,
            run_dir: str, batch_rows: int = DEFAULT_BATCH_ROWS,

@@ -30,15 +30,16 @@ def salvage_rejected(spark: SparkSession, occ: DataFrame, target: ingest.Target,
 
     Returns one row per quarantined row (repeats included): batch_id, then
     source_file, file_row and id as the landing data has them, outcome and
-    bad_columns. Rows that stay are written as CSV to ``quarantine_left`` in the
-    run's folder, with their bad columns. The verdicts are stored before either
+    bad_columns. Rows that stay are written to a new version of the quarantine,
+    with all columns that it had and their bad columns; from then on
+    ``load.quarantine`` reads that version. The verdicts are stored before either
     write and each write goes to a folder of its own, so a call after a stop
     does what is left to do, and a call after a finished one adds nothing and
     returns only the rows that stayed.
     """
     judged_path = f"{load.run_dir}/salvage"
     recovered_path = f"{load.target_path}/run-{load.run_id}-recovered"
-    left_path = f"{load.run_dir}/quarantine_left"
+    left_path = load.salvaged_quarantine_path
 
     if not files.exists(spark, f"{judged_path}/_SUCCESS"):
         outcomes = load.outcomes(spark)
@@ -46,9 +47,10 @@ def salvage_rejected(spark: SparkSession, occ: DataFrame, target: ingest.Target,
             "__source", F.struct("source_file", "file_row", "id"))
         rows = cleaning.load_form(ingest.rows_of_batches(
             ingest.keyed_clean(rejected, batch_rows), outcomes, ingest.REJECTED, batch_rows))
-        present = [F.col(f"`{name}`") for name in target.names if name in rows.columns]
-        rows.select("batch_id", "__source", columns_at_fault(rows.columns, target).alias("bad_columns"),
-                    F.struct(*present).alias("row")).write.mode("errorifexists").parquet(judged_path)
+        data = [c for c in rows.columns if c not in ("batch_id", "status", "__source")]
+        columns = data if ingest.missing_target_columns(data, target.names) else target.names
+        rows.select("batch_id", "__source", F.col("status").alias("reason"), columns_at_fault(data, target).alias("bad_columns"),
+                    F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")).write.mode("errorifexists").parquet(judged_path)
     judged = spark.read.parquet(judged_path)
     good = F.size("bad_columns") == 0
 
@@ -57,7 +59,7 @@ def salvage_rejected(spark: SparkSession, occ: DataFrame, target: ingest.Target,
         if not files.exists(spark, f"{recovered_path}/_SUCCESS") and not judged.where(good).isEmpty():
             judged.where(good).select("row.*").write.mode("errorifexists").parquet(recovered_path)
         left = judged.where(~good).select(F.lit(load.run_id).cast("bigint").alias("run_id"), "batch_id",
-                                          "bad_columns", "row.*")
+                                          "reason", "bad_columns", "row.*")
         files.write_quarantine(cleaning.make_text_safe(left), left_path, ["run_id", "batch_id"], replace=False)
     report = judged.select("batch_id", "__source.*", F.when(good, RECOVERED).otherwise(KEPT).alias("outcome"),
                            "bad_columns")
