@@ -34,10 +34,10 @@ MOST_BROADCAST = 64 << 20
 
 
 def shingle_hashes(text: str = "text") -> Column:
-    """Hashes of all runs of ``WORDS`` words in order, letters without case; none for null and shorter texts."""
+    """Hashes of all runs of ``WORDS`` words in order, letters without case; a shorter text is one run of all its words, a null or blank one has none."""
     words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"\s+"), "")
-    return let(words, lambda w: F.transform(
-        F.slice(w, 1, F.greatest(F.size(w) - (WORDS - 1), F.lit(0))), lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, WORDS)))))
+    return let(words, lambda w: F.when(F.size(w).between(1, WORDS - 1), F.array(F.xxhash64(w))).otherwise(F.transform(
+        F.slice(w, 1, F.greatest(F.size(w) - (WORDS - 1), F.lit(0))), lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, WORDS))))))
 
 
 def simhash(shingles: Column) -> Column:
@@ -70,8 +70,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY)
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
     Of several windows with the same item the most similar counts, then the first.
-    Items of fewer than five words are ignored: they say too little to tell a leak
-    from common speech. Null and empty texts have no windows. Rows with a null
+    An item of fewer than five words is found where it is a whole document; inside
+    a longer text it says too little to tell a leak from common speech. Null and empty texts have no windows. Rows with a null
     ``doc_id`` or ``item_id`` are ignored, as nothing could name them. Rows with the
     same id count as one document. Other columns are ignored.
     """

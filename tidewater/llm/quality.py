@@ -20,8 +20,8 @@ from tidewater.session import checkpoint_root
 #: Share of a group's documents that the estimate rests on.
 CORE = 0.75
 STEPS = 3
-#: Groups with fewer documents are judged by their language's estimate, and small languages by that of all.
-LEAST_GROUP = 200
+#: A group of so many documents counts as much as the larger group around it: source and language, language, all.
+EQUAL_SIZE = 200
 #: Median and limit of the squared distance: the 0.5 and 0.999 quantiles of a chi-squared variable with four degrees of freedom.
 MEDIAN, LIMIT = 3.357, 18.467
 #: Least standard deviation of each feature: smaller differences are never odd. Each is low enough for its feature to pass the limit alone.
@@ -86,9 +86,19 @@ def _whitening(cov: list[list[Column]]) -> list[list[Column]]:
     return out
 
 
-def _distance() -> Column:
-    """Squared distance of the features ``x`` from the estimate ``mean``, ``white``."""
-    return sum((F.pow(sum(((F.col("x")[j] - F.col("mean")[j]) * F.col("white")[i * _N + j] for j in range(i + 1)), F.lit(0.0)), F.lit(2)) for i in range(_N)), F.lit(0.0))
+def _distance(mean: Column | None = None, white: Column | None = None) -> Column:
+    """Squared distance of the features ``x`` from an estimate, by default that in the columns ``mean`` and ``white``."""
+    mean, white = F.col("mean") if mean is None else mean, F.col("white") if white is None else white
+    return sum((F.pow(sum(((F.col("x")[j] - mean[j]) * white[i * _N + j] for j in range(i + 1)), F.lit(0.0)), F.lit(2)) for i in range(_N)), F.lit(0.0))
+
+
+def _blended_distance(estimates: str) -> Column:
+    """Distance from several estimates, that of the largest group first; each next one counts by the size of its group."""
+    def blend(so_far: Column, e: Column) -> Column:
+        own, share = _distance(e["mean"], e["white"]) / e["scale"], e["n"] / (e["n"] + EQUAL_SIZE)
+        return F.coalesce(so_far * (1 - share) + own * share, own)
+
+    return F.aggregate(estimates, F.lit(None).cast("double"), blend)
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
@@ -122,8 +132,10 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: int = 5
 
     Returns ``doc_id``, the counts of ``text_counts``, ``base_failed`` (fewer than
     ``least_words`` words, or more than ``most_repeated`` percent of them in
-    repeated runs of three), ``distance`` (squared, null if no estimate applies)
-    and ``kept``. Estimates rest on the documents that pass the plain limits. A
+    repeated runs of three), ``distance`` (squared; null if no document passes
+    the plain limits) and ``kept``. Estimates rest on the documents that pass. The
+    distance blends those of the document's source, its language and all documents,
+    so small groups and small inputs are judged too. A
     null language or source is a group of its own. Repeated rows count each time.
     Other columns are ignored; an empty table gives an empty result.
     """
@@ -132,10 +144,10 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: int = 5
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     rows = (text_counts(docs.select("doc_id", "text", "lang", "source")).withColumn("base_failed", failed)
             .withColumn("groups", F.array(group("lang", "source"), group("lang"), F.lit("all"))).withColumn("x", F.array(*_features())).drop("lang", "source").checkpoint())
-    estimates = robust_estimates(rows.where("not base_failed").select(F.explode("groups").alias("grp"), "x")).where(F.col("n") >= LEAST_GROUP)
+    estimates = robust_estimates(rows.where("not base_failed").select(F.explode("groups").alias("grp"), "x"))
 
     ranked = rows.select("groups").distinct().select("groups", F.posexplode("groups").alias("rank", "grp")).join(estimates, "grp")
-    chosen = broadcast_if_small(ranked.groupBy("groups").agg(F.min_by(F.struct("mean", "white", "scale"), "rank").alias("e")).select("groups", "e.*"))
+    chosen = broadcast_if_small(ranked.groupBy("groups").agg(F.array_sort(F.collect_list(F.struct((-F.col("rank")).alias("order"), "n", "mean", "white", "scale"))).alias("estimates")))
     counts = [c for c in rows.columns if c not in ("groups", "x")]
-    return (rows.join(chosen, "groups", "left").select(*counts, (_distance() / F.col("scale")).alias("distance"))
+    return (rows.join(chosen, "groups", "left").select(*counts, _blended_distance("estimates").alias("distance"))
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= LIMIT, F.lit(True))))
