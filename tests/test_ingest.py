@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tidewater.plans import ingest
 from tidewater.plans.salvage import salvage_rejected
 from tidewater.schema import OCCURRENCE_SCHEMA
-from tidewater.sinks.files import QUARANTINE_CSV_OPTIONS
 from tidewater.streaming import incremental
 
 COLUMNS = [f.name for f in OCCURRENCE_SCHEMA.fields]
