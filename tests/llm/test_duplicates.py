@@ -80,6 +80,12 @@ def test_cuckoo_filter_holds_and_forgets():
     assert held.has(keys[2500:]).all() and held.has(keys[:2500]).mean() < 0.001
 
 
+def test_cuckoo_filter_of_one_shard_has_its_planned_size():
+    keys = np.random.default_rng(2).integers(-(1 << 57), (1 << 57) - 1, 20_000) * 64 + 5
+    held = CuckooFilter.sized(len(keys))
+    assert held.add(keys) and held.has(keys).all()
+
+
 def _cleaned(rows):
     """Each text without its common lines, by a plain loop."""
     holders = defaultdict(list)

@@ -78,6 +78,25 @@ def test_mixed_documents_repeat_rows(spark):
     assert out.exceptAll(docs.union(docs)).count() == 0
 
 
+def test_any_stretch_of_the_mixed_documents_has_each_source_in_its_share(spark):
+    docs = spark.createDataFrame([(i, "w " * 10, "abc"[i % 10 // 4], i) for i in range(6000)] + [(None, "w", None, 1), (7000, None, "a", 1)],
+                                 "doc_id bigint, text string, source string, slots int")
+    out = mixed_documents(docs, slot_words=100).withColumn("at", F.monotonically_increasing_id()).orderBy("at").collect()
+    assert {out[-1].doc_id, out[-2].doc_id} == {None, 7000} and all(r.slots == r.doc_id for r in out[:-2])
+    shares = {s: sum(r.source == s for r in out) / len(out) for s in "abc"}
+    for at in range(0, len(out) - 1000, 1000):
+        assert all(abs(sum(r.source == s for r in out[at:at + 1000]) - 1000 * share) < 50 for s, share in shares.items())
+
+
+def test_rules_are_found_where_most_labels_are_bad_and_parameters_are_many(spark):
+    names = "&".join(f"p{k}=1" for k in range(40))
+    bad = [(f"http://spam.example/{i}?{names}", True) for i in range(60)] + [(f"http://{i % 7}.mixed.example/{i}", True) for i in range(60)]
+    good = [(f"http://{i % 7}.mixed.example/{i}", False) for i in range(80)]
+    rules = mine_rules(spark.createDataFrame(bad + good, "url string, is_bad boolean")).collect()
+    assert len(rules) == 1 and rules[0].confidence == 1 and len(rules[0].tokens) == 41
+    assert mine_rules(spark.createDataFrame(bad, "url string, is_bad boolean")).count() == 0
+
+
 def test_explicit_rules_and_mined_rules(spark):
     bad = [(f"http://w{i % 9}.spam.example/buy/{i}?ref=x", True) for i in range(60)]
     good = [(f"http://w{i % 9}.fine.example/buy/{i}", False) for i in range(200)] + [(f"http://w{i % 9}.spam.example/about/{i}", False) for i in range(60)]

@@ -54,7 +54,8 @@ class CuckooFilter:
         keys = np.asarray(keys, np.int64).view(np.uint64)
         prints = (keys >> np.uint64(48)).astype(np.int64)
         prints = np.where(prints == 0, 1, prints)
-        one = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64) & (len(self.table) - 1)
+        # The lowest bits are alike in all keys of a shard.
+        one = (keys >> np.uint64(16) & np.uint64(0xFFFFFFFF)).astype(np.int64) & (len(self.table) - 1)
         return prints, one, self._other(one, prints)
 
     def _other(self, bucket, prints):

@@ -95,6 +95,11 @@ def _takings(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total_shar
     return placed.join(keyed, "key").withColumn("taken", (F.col("rounds") * F.col("size") + last).cast("bigint")), goals
 
 
+def _slots(goals: DataFrame, slot_words: int) -> int:
+    """Whole slots of the mix."""
+    return int(goals.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0] // slot_words)
+
+
 def mix(docs: DataFrame, slot_words: int = SLOT_WORDS, **settings) -> DataFrame:
     """What the mix takes of every row of ``docs`` (``doc_id``, ``text``, ``source``).
 
@@ -108,19 +113,29 @@ def mix(docs: DataFrame, slot_words: int = SLOT_WORDS, **settings) -> DataFrame:
     agree. An empty table gives an empty result; other columns are ignored.
     """
     rows, goals = _takings(docs, **settings)
-    slots = int(goals.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0] // slot_words)
+    slots = _slots(goals, slot_words)
     turns = schedule(goals, slots).select(_key(), "turn", "slot")
     return (rows.withColumn("turn", F.floor(F.col("begin") / slot_words)).join(turns, ["key", "turn"], "left")
             .select("doc_id", "source", "size", "source_size", "target", "taken", F.when(F.col("taken") > 0, F.coalesce("slot", F.lit(slots))).alias("slot")))
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with each row as many times as the mix takes it, to the nearest whole number.
+def mixed_documents(docs: DataFrame, slot_words: int = SLOT_WORDS, **settings) -> DataFrame:
+    """``docs`` with each row as many times as the mix takes it, to the nearest whole number, in the order of the schedule.
 
-    Rows without words, and rows with a null id, of which the mix can't tell one
-    from another, stay once.
+    So any stretch of the result, and of files written from it, holds each
+    source in nearly its share; the copies of a row are a whole round of its
+    source apart. Rows without words, and rows with a null id, of which the mix
+    can't tell one from another, stay once and come last.
     """
-    times = (_takings(docs, **settings)[0].where("doc_id is not null and size > 0")
-             .groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")))
-    return (docs.join(times, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_times", F.lit(1)))))
-            .select(docs.columns))
+    rows, goals = _takings(docs, **settings)
+    slots = _slots(goals, slot_words)
+    turns = schedule(goals, slots).select(_key(), "turn", "slot")
+    copies = (rows.where("doc_id is not null and size > 0")
+              .groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"), F.min(F.struct("begin", "key", "source_size")).alias("place"))
+              .select("doc_id", "place.*", F.explode_outer(F.when(F.col("times") > 0, F.sequence(F.lit(0), F.col("times") - 1))).alias("copy"))
+              .withColumn("turn", F.floor((F.col("begin") + F.col("copy") * F.col("source_size")) / slot_words)))
+    places = (copies.join(turns, ["key", "turn"], "left")
+              .groupBy("doc_id").agg(F.collect_list(F.when(F.col("copy").isNotNull(), F.coalesce("slot", F.lit(slots)))).alias("slots")))
+    return (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("mark"), F.struct("*").alias("row")).join(places, "doc_id", "left")
+            .select("row", "mark", F.explode(F.coalesce("slots", F.array(F.lit(slots + 1).cast("bigint")))).alias("slot"))
+            .repartitionByRange("slot", "mark").sortWithinPartitions("slot", "mark").select("row.*"))

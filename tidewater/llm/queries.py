@@ -73,8 +73,8 @@ def token_ids(spark: SparkSession, folder: str, tokenizer_file: str | None = Non
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """What a mix of one and a half times all words takes of every document."""
-    return mix(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    """What a mix of one and a half times all words takes of every document, and the slot of the mix where it begins."""
+    return mix(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "slot")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

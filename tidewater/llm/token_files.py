@@ -1,6 +1,6 @@
 """Token ids as flat binary files that training jobs map into memory.
 
-A folder holds, for each partition in order of ``doc_id``:
+A folder holds, for each partition in the order of the documents:
 
 * ``NAME.bin``: the ids of all documents one after the other, as little-endian
   unsigned integers of 16 bits if the vocabulary allows, else of 32;
@@ -21,6 +21,7 @@ import re
 import uuid
 import zlib
 from array import array
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_root
@@ -156,12 +158,13 @@ def _write(folder: str, definition: str, end_id: int, width: int):
     return run
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2, order: Sequence[Column] = ()) -> DataFrame:
     """Encodes ``docs`` (``doc_id``, ``text``) into files in ``folder`` and returns their manifest with a column ``base``.
 
     ``folder`` is a new folder that all executors reach, on a file system that
     both Spark and pyarrow open; without a scheme, on Spark's default one. Documents come in ascending order of
-    ``doc_id``, nulls first, equal ids by text; each ends with ``end_id``. A null
+    ``doc_id``, nulls first, equal ids by text, or by ``order``, columns of ``docs``, with
+    null ids first in each file; each ends with ``end_id``. A null
     text is an empty one. Special tokens are not added; a text that holds the name
     of one gets its id, as from the tokenizer itself. ``base`` is the number
     of ids in all partitions before. An empty table gives an empty manifest.
@@ -177,13 +180,28 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     folder = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString().replace("file:/", "file:///", 1)
     system, path = _open(folder)
     system.create_dir(path, recursive=True)
-    manifest = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-                .mapInArrow(_write(folder, definition, end_id, 2 if size <= 1 << 16 else 4), _MANIFEST).checkpoint())
+    keys = [f"order {k}" for k in range(len(order))]
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), *(c.alias(k) for c, k in zip(order, keys)))
+    if keys:
+        rows = rows.repartitionByRange(*keys).sortWithinPartitions(F.col("doc_id").isNotNull(), *keys).select("doc_id", "text")
+    else:
+        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    manifest = (rows.mapInArrow(_write(folder, definition, end_id, 2 if size <= 1 << 16 else 4), _MANIFEST).checkpoint())
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
     return manifest.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
 
+def stored_order(docs: DataFrame) -> list[Column]:
+    """The order in which Spark wrote the rows of ``docs``; empty if they weren't read from Parquet files."""
+    name = F.col("_metadata.file_name")
+    order = [F.regexp_extract(name, "^part-([0-9]+)", 1).try_cast("int"), name, F.col("_metadata.row_index")]
+    try:
+        docs.select(*order)
+    except AnalysisException:
+        return []
+    return order
+
+
 def _map(path: str, kind: str, dtype: str) -> np.ndarray:
     system, local = _open(f"{path}.{kind}")
     if isinstance(system, pyarrow.fs.LocalFileSystem):

@@ -9,10 +9,13 @@ tokens all occur in a URL.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.joins import broadcast_if_small
 from tidewater.session import checkpoint_root
 
 BLOCK, ALLOW = "block", "allow"
@@ -40,28 +43,49 @@ def url_tokens(url: str = "url") -> Column:
     return F.array_sort(F.array_distinct(F.concat(tagged("host", F.split(host, r"\.")), tagged("path", words), tagged("query", names))))
 
 
+def _merged(rows: DataFrame, least: int) -> DataFrame:
+    """``lead`` and ``members`` for each set of tokens that occur in the same ``rows`` (``mark``, ``tokens``), at least ``least`` of them.
+
+    Tokens are in the same rows if their number and the XOR of the rows' 64-bit
+    marks agree. The members of a set all occur in one URL.
+    """
+    return (rows.select("mark", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"), F.bit_xor("mark").alias("rows"))
+            .where(F.col("n") >= least).groupBy("n", "rows").agg(F.array_sort(F.collect_list("token")).alias("members"))
+            .select(F.col("members")[0].alias("lead"), "members"))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_count: int = 10,
-               min_confidence: float = 0.8, min_lift: float = 2.0) -> DataFrame:
+               min_confidence: float = 0.8, max_good: float = 0.5) -> DataFrame:
     """Token combinations that tell bad URLs: ``rule_id``, ``tokens``, ``confidence``, ``support``.
 
     ``labelled`` has ``url`` and ``is_bad``; rows with a null in either don't
     count. ``min_support`` is the share of labelled URLs that have the tokens and
     are bad and ``min_count`` their least number, ``min_confidence`` the share of
-    those with the tokens that are bad, ``min_lift`` that share over the share
-    among all. A rule is pruned if a part
-    of its tokens is a rule already. Without labelled rows there are no rules.
+    those with the tokens that are bad. Good URLs must be less than ``max_good``
+    times as frequent among those with the tokens as among all, so a rule has to
+    tell something also where most labels are bad. Tokens that always occur
+    together are mined as one and stand together in a rule, since each would
+    otherwise double the number of combinations. A rule is pruned if a part of
+    its tokens is a rule already. Without labelled rows there are no rules.
     """
     spark = labelled.sparkSession
     checkpoint_root(spark)
-    rows = (labelled.where("url is not null and is_bad is not null").select(url_tokens().alias("tokens"), "is_bad")
-            .select(F.when(F.col("is_bad"), F.array_append("tokens", F.lit(_BAD))).otherwise(F.col("tokens")).alias("items")).checkpoint())
+    rows = (labelled.where("url is not null and is_bad is not null")
+            .select(F.xxhash64(F.monotonically_increasing_id()).alias("mark"), url_tokens().alias("tokens"), "is_bad").checkpoint())
     empty = spark.createDataFrame([], "rule_id bigint, tokens array<string>, confidence double, support double")
     n = rows.count()
     if n < min_count:
         return empty
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_count / n), minConfidence=min_confidence).fit(rows)
-    rules = (model.associationRules.where((F.col("consequent") == F.array(F.lit(_BAD))) & (F.col("lift") >= min_lift))
-             .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
+    share = max(min_support, min_count / n)
+    merged = broadcast_if_small(_merged(rows, math.floor(share * n)))  # few: each is in a fixed share of all URLs
+    items = (rows.select("mark", "is_bad", F.explode_outer("tokens").alias("lead")).join(merged.select("lead", F.lit(True).alias("leads")), "lead", "left")
+             .groupBy("mark", "is_bad").agg(F.collect_list(F.when(F.col("leads"), F.col("lead"))).alias("items"))
+             .select(F.when(F.col("is_bad"), F.array_append("items", F.lit(_BAD))).otherwise(F.col("items")).alias("items")).checkpoint())
+    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=min_confidence).fit(items)
+    good, all_good = 1 - F.col("confidence"), 1 - F.col("confidence") / F.col("lift")
+    found = (model.associationRules.where((F.col("consequent") == F.array(F.lit(_BAD))) & (good < max_good * all_good))
+             .select("antecedent", "confidence", "support", F.explode("antecedent").alias("lead")))
+    rules = (found.join(merged, "lead").groupBy("antecedent", "confidence", "support").agg(F.array_sort(F.flatten(F.collect_list("members"))).alias("tokens"))
              .withColumn("rule_id", F.xxhash64("tokens")).checkpoint())
     items = rules.select("rule_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     wider = (items.alias("a").join(items.alias("b"), "token").where("a.n < b.n")
@@ -99,7 +123,7 @@ def judge_urls(pages: DataFrame, explicit: dict[str, str], mined: DataFrame) ->
     """
     host, path = host_and_path()
     rows = pages.select("page_id", host.alias("host"), path.alias("path"), url_tokens().alias("tokens"))
-    rows = rows.join(matching_rules(pages, mined), "tokens", "left").withColumn("rule", explicit_rule(F.col("host"), F.col("path"), explicit))
+    rows = rows.join(broadcast_if_small(matching_rules(pages, mined)), "tokens", "left").withColumn("rule", explicit_rule(F.col("host"), F.col("path"), explicit))
     named = F.lit(None).cast("string")
     for rule, verdict in explicit.items():
         named = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(named)
