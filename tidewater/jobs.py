@@ -561,6 +561,12 @@ def occurrence_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dates.occurrence_dates(occurrences(spark, tables_dir))
 
 
+def isolated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records more than 1,000 km from every other record of their taxon."""
+    from tidewater.operators import isolation
+    return isolation.isolated_records(occurrences(spark, tables_dir))
+
+
 def restore_taxon_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records without a taxon id, with the ids that other records have for their name."""
     from tidewater.operators import taxa
