@@ -29,8 +29,8 @@ def _digits(number: Column, most: int, width: int) -> Column:
     return F.when(number.between(1, most), F.lpad(number.cast("string"), width, "0")).when(number.isNotNull(), "0" * width)
 
 
-def occurrence_dates(occ: DataFrame) -> DataFrame:
-    """``start_date``, ``end_date`` and ``date_source`` of each landing row; copies of a row count once.
+def with_dates(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``start_date``, ``end_date`` and ``date_source``; year, month and day must be whole numbers.
 
     ``eventDate`` is a year, a month, a day, or two of these joined by a slash;
     times and zones are ignored. Where it is missing, has another form, names no
@@ -38,16 +38,22 @@ def occurrence_dates(occ: DataFrame) -> DataFrame:
     date, and where these don't either, the dates are NULL and the source is
     ``none``.
     """
-    rows = coerce_integers(occ.select("source_file", "file_row", "id", "eventDate", "year", "month", "day")
-                           .dropDuplicates(["source_file", "file_row"]), ["year", "month", "day"])
     group = lambda k: F.nullif(F.regexp_extract("eventDate", _EVENT_DATE, k), F.lit(""))
     first, last = _first_and_last(group(1), group(2), group(3))
     other_first, other_last = _first_and_last(group(5), group(6), group(7))
     end = F.when(group(4).isNull(), last).when(other_first.isNotNull(), other_last)
     own_first, own_last = _first_and_last(_digits(F.col("year"), 9999, 4), _digits(F.col("month"), 12, 2), _digits(F.col("day"), 31, 2))
-    return (rows.select("source_file", "file_row", "id", first.alias("first"), end.alias("last"), own_first.alias("own_first"), own_last.alias("own_last"))
-            .withColumn("date_source", F.when(F.col("first") <= F.col("last"), "eventDate").when(F.col("own_first").isNotNull(), "parts").otherwise("none"))
-            .select("source_file", "file_row", "id",
-                    F.when(F.col("date_source") == "eventDate", F.col("first")).otherwise(F.col("own_first")).alias("start_date"),
-                    F.when(F.col("date_source") == "eventDate", F.col("last")).when(F.col("date_source") == "parts", F.col("own_last")).alias("end_date"),
+    by_event, by_parts = F.col("date_source") == "eventDate", F.col("date_source") == "parts"
+    return (rows.select("*", first.alias("__first"), end.alias("__last"), own_first.alias("__own_first"), own_last.alias("__own_last"))
+            .withColumn("date_source", F.when(F.col("__first") <= F.col("__last"), "eventDate").when(F.col("__own_first").isNotNull(), "parts").otherwise("none"))
+            .select(*rows.columns,
+                    F.when(by_event, F.col("__first")).otherwise(F.col("__own_first")).alias("start_date"),
+                    F.when(by_event, F.col("__last")).when(by_parts, F.col("__own_last")).alias("end_date"),
                     "date_source"))
+
+
+def occurrence_dates(occ: DataFrame) -> DataFrame:
+    """First and last day of each landing row, and where they come from (see ``with_dates``); copies of a row count once."""
+    rows = coerce_integers(occ.select("source_file", "file_row", "id", "eventDate", "year", "month", "day")
+                           .dropDuplicates(["source_file", "file_row"]), ["year", "month", "day"])
+    return with_dates(rows).drop("eventDate", "year", "month", "day")

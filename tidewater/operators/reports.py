@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.cleaning import coerce_integers, coordinates_present
 from tidewater.operators.dedupe import VERSION_ORDER, latest_version_per_key
 
 
+def out_of_range() -> Column:
+    """Whether the coordinates of a located record lie beyond WGS84."""
+    return ~F.col("decimalLatitude").between(-90, 90) | ~F.col("decimalLongitude").between(-180, 180)
+
+
+def at_zero() -> Column:
+    """Whether the coordinates are the (0, 0) placeholder."""
+    return (F.col("decimalLatitude") == 0) & (F.col("decimalLongitude") == 0)
+
+
 def located_records(occ: DataFrame) -> DataFrame:
     """Records with both coordinates, with flags for values beyond WGS84 and for the (0, 0) placeholder."""
-    lat, lon = F.col("decimalLatitude"), F.col("decimalLongitude")
     return (occ.where(coordinates_present(occ))
             .select("dataset_id", "source_file", "file_row", "decimalLatitude", "decimalLongitude",
-                    (~lat.between(-90, 90) | ~lon.between(-180, 180)).alias("out_of_range"),
-                    ((lat == 0) & (lon == 0)).alias("at_zero")))
+                    out_of_range().alias("out_of_range"), at_zero().alias("at_zero")))
 
 
 def flagged_records(located: DataFrame) -> DataFrame:
