@@ -170,6 +170,15 @@ def _short_lists(percent: int):
     return run
 
 
+def _tally(hits: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``hits``, all from ``low`` to below ``high``, and how often each comes up, in time that grows with the hits."""
+    if len(hits) < high - low:
+        return np.unique(hits, return_counts=True)
+    count = np.bincount(hits - low)
+    found = np.flatnonzero(count)
+    return found + low, count[found]
+
+
 def _search(percent: int):
     """Links between the texts of one piece of work: enough of them to connect all that are connected by links."""
     def run(table: pa.Table) -> pa.Table:
@@ -196,10 +205,10 @@ def _search(percent: int):
             long = min(need - 1, len(mine) - 1)  # lists that are only probed
             short = mine[:len(mine) - long]
             hits = np.concatenate([owner[first[k]:first[k + 1]] for k in short])
-            hits = hits[hits < i]
-            count = np.bincount(hits, minlength=i)[:i] if len(hits) else np.zeros(i, np.int64)
-            maybe = np.flatnonzero((count >= need - long) & (100 * sizes[:i] >= percent * sizes[i]) & (root[:i] != root[i]))
-            count = count[maybe]
+            least = int(np.searchsorted(sizes, need))  # texts before it are too short to link
+            maybe, count = _tally(hits[(hits >= least) & (hits < i)], least, i)
+            likely = (count >= need - long) & (root[maybe] != root[i])
+            maybe, count = maybe[likely], count[likely]
             for left, k in zip(range(long, 0, -1), mine[len(short):]):
                 alive = count + left >= need
                 maybe, count = maybe[alive], count[alive]
