@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,6 +176,19 @@ def test_throughput_stream_reads_files_and_folders(spark, sf_tiny, scratch):
     assert run_throughput_per_minute(spark, f"{scratch}/none", f"{scratch}/c").count() == 0
 
 
+def test_throughput_stream_takes_many_small_files_at_once(spark, sf_tiny, scratch):
+    from tidewater.streaming.metrics_stream import run_throughput_per_minute
+    log = spark.read.parquet(f"{sf_tiny}/metrics_log.parquet")
+    log.union(log).repartition(6).write.parquet(f"{scratch}/parts")
+    together = run_throughput_per_minute(spark, f"{scratch}/parts", f"{scratch}/a")
+    assert len(list(Path(f"{scratch}/a/windows").glob("epoch-*"))) == 1
+    # One file at a time: windows and replayed rows are spread over the micro-batches.
+    apart = run_throughput_per_minute(spark, f"{scratch}/parts", f"{scratch}/b", max_bytes_per_trigger=1)
+    assert len(list(Path(f"{scratch}/b/windows").glob("epoch-*"))) == 6
+    key = lambda df: sorted((r["run_id"], r["window_start"], r["batches"], r["rows_processed"], round(r["mean_rows_per_second"] or -1, 6)) for r in df.collect())
+    assert key(together) == key(apart) == key(run_throughput_per_minute(spark, f"{sf_tiny}/metrics_log.parquet", f"{scratch}/c"))
+
+
 def test_positions_are_renumbered_across_blocks(spark):
     kept = [0, 1, 5, 12, 13, 14, 40, 41]
     df = spark.createDataFrame([(p, float(p)) for p in kept], "pos bigint, v double")

@@ -2,10 +2,13 @@
 
 The log folder is read as a file stream. Replayed rows (same ``seq``) are
 dropped across micro-batches by streaming de-duplication, and the windows are
-kept in complete mode without a watermark, so a row arriving late, in any
-order, still lands in its window. The state holds one key per ``seq`` and one
-group per window; the RocksDB state store keeps it on disk when it outgrows
-memory.
+kept without a watermark, so a row arriving late, in any order, still lands in
+its window. The state holds one key per ``seq`` and one group per window; the
+RocksDB state store keeps it on disk when it outgrows memory.
+
+Every micro-batch saves the state of all partitions, however few rows it has.
+So micro-batches are bounded by their size and not by a number of files, and
+each writes only the windows that it changed.
 """
 
 from __future__ import annotations
@@ -42,11 +45,12 @@ _IN_MEMORY = "HDFSBackedStateStoreProvider"  # the provider when none is set
 
 def run_throughput_per_minute(spark: SparkSession, log_dir: str, work_dir: str,
                               pattern: str = "*.parquet",
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_bytes_per_trigger: int = 256 << 20) -> DataFrame:
     """Run the aggregation over ``log_dir``, a log file or a folder of them, and return the final windows.
 
-    Each micro-batch writes the complete result so far to its own epoch
-    folder under ``work_dir/windows``; the newest finished one is returned.
+    A micro-batch takes files up to ``max_bytes_per_trigger``, at least one. It
+    writes the windows that it changed to its own epoch folder under
+    ``work_dir/windows``; the newest state of each window is returned.
     """
     provider = "spark.sql.streaming.stateStore.providerClass"
     if (spark.conf.get(provider, None) or _IN_MEMORY).endswith(_IN_MEMORY):
@@ -54,15 +58,15 @@ def run_throughput_per_minute(spark: SparkSession, log_dir: str, work_dir: str,
     log = log_dir.rstrip("/")  # read as a pattern that fits this name only: a plain path must be a folder
     stream = (spark.readStream.schema(METRICS_LOG_SCHEMA)
               .option("pathGlobFilter", pattern)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("maxBytesPerTrigger", max_bytes_per_trigger)
               .parquet(f"{log[:-1]}[{log[-1]}]"))
     out = f"{work_dir}/windows"
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        # each epoch holds the complete result so far; a replay rewrites only its own folder
-        batch.write.mode("overwrite").parquet(f"{out}/epoch-{epoch_id:08d}")
+        # a replay rewrites only its own folder
+        batch.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(f"{out}/epoch-{epoch_id:08d}")
 
-    query = (per_minute_windows(stream).writeStream.outputMode("complete")
+    query = (per_minute_windows(stream).writeStream.outputMode("update")
              .foreachBatch(publish)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
@@ -71,11 +75,14 @@ def run_throughput_per_minute(spark: SparkSession, log_dir: str, work_dir: str,
 
 
 def latest_windows(spark: SparkSession, out: str) -> DataFrame:
-    """The complete result of the newest finished epoch."""
+    """Each window as the newest finished epoch that changed it left it."""
     from tidewater.sources.landing import _hadoop_path
     hpath, fs = _hadoop_path(spark, out)
     if not fs.exists(hpath):  # the log held no rows, so no micro-batch ran
         return spark.createDataFrame([], WINDOWS_SCHEMA)
-    done = sorted(s.getPath().getName() for s in fs.listStatus(hpath)
-                  if fs.exists(s.getPath().suffix("/_SUCCESS")))
-    return spark.read.parquet(f"{out}/{done[-1]}")
+    done = [f"{out}/{s.getPath().getName()}" for s in fs.listStatus(hpath)
+            if fs.exists(s.getPath().suffix("/_SUCCESS"))]
+    values = ["batches", "rows_processed", "mean_rows_per_second"]
+    return (spark.read.parquet(*done).groupBy("run_id", "window_start")
+            .agg(F.max_by(F.struct(*values), "epoch").alias("newest"))
+            .select("run_id", "window_start", *[f"newest.{v}" for v in values]))
