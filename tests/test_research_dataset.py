@@ -93,3 +93,16 @@ def test_merge_rewrites_only_parts_that_receive_rows(spark, scratch):
     assert len(merge._parts(spark, target)) > 100
     assert merge.merge_by_key(spark, rows(0, 0, 4), target, order=["n"]).count() == 5000
     assert len(merge.versions(spark, target)) == 3
+
+
+def test_many_small_portions_are_merged_a_few_times(spark, scratch):
+    rows = lambda a, b, n: spark.range(a, b).select(F.col("id").cast("string").alias("id"), F.lit(n).alias("n"))
+    target = f"{scratch}/target"
+    for k in range(16):  # each portion replaces half of the one before
+        merge.add_by_key(spark, rows(10 * k, 10 * k + 20, k), target, order=["n"])
+    assert len(merge.versions(spark, target)) <= 5
+    expected = {str(i): min(i // 10, 15) for i in range(170)}
+    assert {r.id: r.n for r in merge.current(spark, target, order=["n"]).collect()} == expected
+    # A merge takes the waiting rows along.
+    merged = merge.merge_by_key(spark, rows(0, 1, 99), target, order=["n"])
+    assert {r.id: r.n for r in merged.collect()} == expected | {"0": 99} and merged.count() == 170

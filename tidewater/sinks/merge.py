@@ -8,6 +8,10 @@ The choice of version is an associative maximum (see
 ``operators.dedupe.latest_version_per_key``), so merging in any order, in
 several passes or twice gives the same target.
 
+Rows that arrive in many small portions can wait beside the parts
+(:func:`add_by_key`) until they outnumber the merged ones. So the rows written
+in all grow with those that arrive, and not with their number times the target.
+
 Folders of earlier versions stay, so that running readers can finish.
 """
 
@@ -24,6 +28,7 @@ from tidewater.sinks.files import exists
 from tidewater.sources.landing import _hadoop_path
 
 _VERSION = "parts-"
+_WAITING = "waiting-"
 #: A target is cut into more parts once they hold twice as many rows on average.
 ROWS_PER_PART = 2_000_000
 
@@ -53,9 +58,21 @@ def _read(spark: SparkSession, target: str, parts: list[Row]) -> DataFrame | Non
     return spark.read.parquet(*[f"{target}/{p.folder}/__part={p.part}" for p in parts]) if parts else None
 
 
-def current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest complete version of ``target``, or None while it holds no rows."""
-    return _read(spark, target, _parts(spark, target))
+def _waiting(spark: SparkSession, target: str) -> dict[str, int]:
+    """Folders with rows that wait to be merged into the newest version, and their rows."""
+    found = versions(spark, target)
+    folder = f"{target}/{_WAITING}{found[-1].removeprefix(_VERSION)}" if found else target
+    if not found or not exists(spark, folder):
+        return {}
+    hpath, fs = _hadoop_path(spark, folder)
+    return {f"{folder}/{s.getPath().getName()}": int(s.getPath().getName().split("-")[0])
+            for s in fs.listStatus(hpath) if fs.exists(s.getPath().suffix("/_SUCCESS"))}
+
+
+def current(spark: SparkSession, target: str, key: str = "id", order: Sequence[str] = VERSION_ORDER) -> DataFrame | None:
+    """The current version of each key in ``target``, or None while it holds no rows."""
+    merged, waiting = _read(spark, target, _parts(spark, target)), _waiting(spark, target)
+    return upsert_by_key(merged, spark.read.parquet(*waiting), key, order) if waiting else merged
 
 
 def _part_of(key: str, parts: int) -> Column:
@@ -70,7 +87,9 @@ def merge_by_key(spark: SparkSession, incoming: DataFrame, target: str, key: str
     the same time, the later one fails.
     """
     number = 1 + max([int(v.removeprefix(_VERSION)) for v in _version_folders(spark, target)], default=0)
-    held = _parts(spark, target)
+    held, waiting = _parts(spark, target), _waiting(spark, target)
+    if waiting:
+        incoming = incoming.unionByName(spark.read.parquet(*waiting))
     parts = held[0].parts if held else 1
     arriving = dict(incoming.groupBy(_part_of(key, parts)).count().collect())
     if not arriving:
@@ -90,3 +109,17 @@ def merge_by_key(spark: SparkSession, incoming: DataFrame, target: str, key: str
     (spark.createDataFrame(now, "part int, folder string, rows bigint, parts int").coalesce(1)
      .write.mode("errorifexists").parquet(f"{target}/{_VERSION}{number:09d}"))
     return current(spark, target)
+
+
+def add_by_key(spark: SparkSession, incoming: DataFrame, target: str, key: str = "id",
+               order: Sequence[str] = VERSION_ORDER, rows_per_part: int = ROWS_PER_PART) -> None:
+    """Take ``incoming`` into ``target`` as :func:`merge_by_key` does, but let its rows wait while the target holds more.
+
+    :func:`current` sees them at once. Adding rows again changes nothing.
+    """
+    rows, waiting = incoming.count(), _waiting(spark, target)
+    if rows + sum(waiting.values()) >= sum(p.rows for p in _parts(spark, target)):
+        merge_by_key(spark, incoming, target, key, order, rows_per_part)
+    elif rows:
+        newest = versions(spark, target)[-1].removeprefix(_VERSION)
+        incoming.write.parquet(f"{target}/{_WAITING}{newest}/{rows}-{uuid.uuid4().hex}")

@@ -57,7 +57,7 @@ class ResearchDataset:
         """Take in landing rows: newer versions replace older ones, older ones change nothing."""
         judged = judged_records(occ).persist()
         try:
-            merge.merge_by_key(occ.sparkSession, judged, f"{self.folder}/records")
+            merge.add_by_key(occ.sparkSession, judged, f"{self.folder}/records")
         finally:
             judged.unpersist()
 
