@@ -87,3 +87,16 @@ def test_landing_files_keep_order_and_odd_names(spark, scratch):
     assert len(files) == len({f["file_path"] for f in files}) == 9
     utc = {n: int(t.replace(tzinfo=timezone.utc).timestamp()) if t else 0 for n, t in zip(names, times)}
     assert all(f["t"] == utc[f["source_file"]] for f in files)
+
+
+def test_short_landing_files_are_put_together(spark, scratch):
+    rows = [(None if n == 7 else f"in/{n}", r, datetime(2025, 3, 1 + n) if n else None) for n in range(20) for r in range(7)]
+    occ = spark.createDataFrame(rows + rows[:3], "source_file string, file_row bigint, landed_at timestamp_ntz")
+    landing = write_landing_files(occ, scratch + "/out", batch_rows=5, batches_per_file=10, least_files=2)
+    assert sorted(map(str, spark.read.parquet(landing).collect())) == sorted(map(str, occ.collect()))
+    files = spark.read.parquet(landing).selectExpr("source_file", "floor(file_row / 5) AS batch", "landed_at", "_metadata.file_path AS file",
+                                                   "_metadata.file_modification_time AS t").distinct().collect()
+    # 40 batches in four files; each batch is whole, and files are in the order of landing.
+    assert len({f["file"] for f in files}) == 4 and len(files) == 40
+    ends = sorted((f["t"], f["landed_at"]) for f in files if f["landed_at"])
+    assert [landed for _, landed in ends] == sorted(landed for _, landed in ends)

@@ -5,12 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.batches import batch_facts
 from tidewater.schema import DEFAULT_BATCH_ROWS
 from tidewater.sources.landing import _hadoop_path
 
 
+def _shared_files(occ: DataFrame, folder: str, batch_rows: int, batches_per_file: int, least_files: int) -> DataFrame:
+    """``occ`` with ``__millis`` and ``__part``: landing time and number of the file that a row's batch shares with its neighbours."""
+    source, row = F.to_json(F.struct("source_file")), F.coalesce("file_row", F.lit(0))
+    batches = f"{folder}/batches"
+    batch_facts(occ.select(source.alias("source_file"), row.alias("file_row"), "landed_at"), batch_rows, []).write.parquet(batches)
+    found = occ.sparkSession.read.parquet(batches)
+    per_file = max(1, min(batches_per_file, -(-found.count() // least_files)))
+    part = F.floor(F.col("batch_id") / per_file)
+    files = found.groupBy(part.alias("__part")).agg(F.max(_millis()).alias("__millis"))
+    dealt = found.select(F.col("source_file").alias("__source"), F.col("file_batch").alias("__batch"), part.alias("__part")).join(files, "__part")
+    return (occ.withColumn("__source", source).withColumn("__batch", F.floor(row / batch_rows))
+            .join(F.broadcast(dealt), ["__source", "__batch"]).drop("__source", "__batch"))
+
+
+def _millis():
+    return F.coalesce(F.expr("timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01', landed_at)"), F.lit(0))
+
+
 def write_landing_files(occ: DataFrame, folder: str, batch_rows: int = DEFAULT_BATCH_ROWS,
-                        batches_per_file: int = 20) -> str:
+                        batches_per_file: int = 20, least_files: int | None = None) -> str:
     """Write ``occ`` into the new folder ``folder`` and return the landing folder inside it.
 
     A long landing file is cut into several that hold whole batches, so no task
@@ -20,14 +39,22 @@ def write_landing_files(occ: DataFrame, folder: str, batch_rows: int = DEFAULT_B
     time, which file streams order by. Only Spark and the file system of ``folder``
     are used; it must be one that can set modification times, as HDFS and local
     disks can.
+
+    With ``least_files``, short files that landed one after another are put together
+    up to ``batches_per_file`` batches, as long as about that many files remain. Their
+    landing time is that of the last one. A stream then has no more micro-batches
+    than its rows call for, however many files they came in.
     """
     spark = occ.sparkSession
-    part = F.floor(F.col("file_row") / (batch_rows * batches_per_file))
-    millis = F.coalesce(F.expr("timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01', landed_at)"),
-                        F.lit(0))
-    name = F.concat_ws("-", F.lit("landed"), millis.cast("string"),
-                       F.sha2(F.to_json(F.struct("source_file", part.alias("part"))), 256))
-    (occ.withColumn("__file", name).repartition("__file").sortWithinPartitions("__file", "file_row")
+    if least_files:
+        occ = _shared_files(occ, folder, batch_rows, batches_per_file, least_files)
+        millis, key = F.col("__millis"), F.struct("__part")
+    else:
+        part = F.floor(F.col("file_row") / (batch_rows * batches_per_file))
+        millis, key = _millis(), F.struct("source_file", part.alias("part"))
+    name = F.concat_ws("-", F.lit("landed"), millis.cast("string"), F.sha2(F.to_json(key), 256))
+    (occ.withColumn("__file", name).drop("__millis", "__part")
+     .repartition("__file").sortWithinPartitions("__file", "source_file", "file_row")
      .write.partitionBy("__file").parquet(f"{folder}/written"))
 
     landing = f"{folder}/landing"
