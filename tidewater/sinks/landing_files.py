@@ -9,6 +9,9 @@ from tidewater.operators.batches import batch_facts
 from tidewater.schema import DEFAULT_BATCH_ROWS
 from tidewater.sources.landing import _hadoop_path
 
+#: Size of the row groups in landing files, so that several tasks can read one file.
+ROW_GROUP_BYTES = 8 << 20
+
 
 def _shared_files(occ: DataFrame, folder: str, batch_rows: int, batches_per_file: int, least_files: int) -> DataFrame:
     """``occ`` with ``__millis`` and ``__part``: landing time and number of the file that a row's batch shares with its neighbours."""
@@ -55,7 +58,7 @@ def write_landing_files(occ: DataFrame, folder: str, batch_rows: int = DEFAULT_B
     name = F.concat_ws("-", F.lit("landed"), millis.cast("string"), F.sha2(F.to_json(key), 256))
     (occ.withColumn("__file", name).drop("__millis", "__part")
      .repartition("__file").sortWithinPartitions("__file", "source_file", "file_row")
-     .write.partitionBy("__file").parquet(f"{folder}/written"))
+     .write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("__file").parquet(f"{folder}/written"))
 
     landing = f"{folder}/landing"
     target, fs = _hadoop_path(spark, landing)
