@@ -6,6 +6,7 @@ import hashlib
 import heapq
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import groupby
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tests.llm.rows import documents, prose, words
 from tidewater.llm.centroids import MOST, cluster_vectors, nearest, transform
 from tidewater.llm.chat_repair import cheapest_edits, repair_chats, repair_report
+from tidewater.llm.language_id import CLASSES, LanguageModel
 from tidewater.llm.suffix_tree import DEPTH, LEAST, SHORTER, _runs, score_documents
 from tidewater.llm.wordhash import SLICE_BYTES
 
@@ -189,3 +191,18 @@ def test_nothing_learned_scores_zero(spark):
     df = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string")
     assert {(r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in score_documents(df, F.lit(None).cast("boolean")).collect()} == {(3, 0, 0, 0.0, 0.0), (1, 0, 0, 0.0, 0.0)}
     assert score_documents(df.limit(0), F.lit(False)).collect() == []
+
+
+def test_scoring_languages_takes_little_memory():
+    """Many texts are scored a few at a time, with the result that each has alone."""
+    rng = np.random.default_rng(5)
+    model = LanguageModel(list("abcdefgh"), rng.random((CLASSES ** 3, 8), np.float32))
+    texts = pa.array(["some made-up words " * (20 + i % 7) for i in range(4000)])
+    tracemalloc.start()
+    try:
+        bits = model.code_lengths(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 64 << 20
+    assert all((bits[i] == model.code_lengths(texts[i:i + 1])[0]).all() for i in (0, 1999, 3999))
