@@ -10,6 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators.batches import batch_facts
 from tidewater.plans import ingest
 from tidewater.plans.salvage import salvage_rejected
 from tidewater.schema import OCCURRENCE_SCHEMA
@@ -239,6 +240,25 @@ def test_stream_equals_batch_and_resumes(spark, landing, scratch):
     assert sorted(r["rows_processed"] for r in metrics) == [3, 5]
 
 
+def test_micro_batches_are_read_from_their_files(spark, scratch, monkeypatch):
+    """Whole rows of a micro-batch are never held in memory between its steps."""
+    landing_dir = f"{scratch}/landing"
+    _write_landing(spark, landing_rows(), landing_dir)
+    held, judge = [], ingest.batch_outcomes
+
+    def outcomes(occ, *args):
+        held.append(occ.is_cached or occ.storageLevel.useMemory)
+        return judge(occ, *args)
+    monkeypatch.setattr(ingest, "batch_outcomes", outcomes)
+    incremental.run_incremental_load(spark, landing_dir, core_target(), f"{scratch}/stream", 1, 4)
+    assert held and not any(held)
+
+
+def test_batches_are_numbered_in_one_pass(spark, landing):
+    plan = batch_facts(landing, 4, [F.count(F.lit(1)).alias("rows")])._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("LogicalRDD") == 1
+
+
 def test_replayed_epoch_overwrites(spark, scratch):
     """A micro-batch cut off during its write is replayed without duplicating rows."""
     landing_dir = f"{scratch}/landing"

@@ -8,7 +8,9 @@ holding whole files decides exactly the outcomes the batch load decides.
 
 A micro-batch holds at most ``max_files_per_trigger`` files, so its
 per-batch outcome table (one row per batch of those files) is small and is
-brought to the driver to decide the micro-batch's status and metrics.
+brought to the driver to decide the micro-batch's status and metrics. Its rows
+are read from the landing files by each step, which takes only the columns that
+it needs; holding whole rows in memory costs more than reading them again.
 
 Every write of a micro-batch is keyed by its epoch and replaces what that
 epoch wrote before: accepted rows go to ``<target>/epoch-<n>``, rejected rows
@@ -90,17 +92,16 @@ class _MicroBatchLoader:
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
         interval = Interval().start()
-        rows = df.persist()
+        outcomes = ingest.batch_outcomes(df, self.target, self.batch_rows).cache()
         try:
-            outcomes = ingest.batch_outcomes(rows, self.target, self.batch_rows).cache()
             summary = ingest.status_summary(outcomes)
-            clean = ingest.keyed_clean(rows, self.batch_rows)
             target_dir = f"{self.load.target_path}/epoch-{epoch_id:08d}"
             if STATUS_LOADED in summary:
+                clean = ingest.keyed_clean(df, self.batch_rows)
                 ingest.loaded_rows(clean, outcomes, self.target, self.batch_rows, summary) \
                     .write.mode("overwrite").parquet(target_dir)
             if STATUS_FAILED in summary or STATUS_MISALIGNED in summary:
-                refused = ingest.source_rows_of_rejected(rows, outcomes, self.batch_rows)
+                refused = ingest.source_rows_of_rejected(df, outcomes, self.batch_rows)
                 rejected = (ingest.quarantine_rows(ingest.keyed_clean(refused, self.batch_rows),
                                                    outcomes, self.target, self.batch_rows)
                             .withColumn("stream_id", F.lit(self.load.stream_id).cast("bigint"))
@@ -112,9 +113,8 @@ class _MicroBatchLoader:
             interval.stop()
             if kept > 0:
                 self._write_metrics(spark, epoch_id, status, int(kept), interval)
-            outcomes.unpersist()
         finally:
-            rows.unpersist()
+            outcomes.unpersist()
         self.done += 1
         if self.stop_after is not None and self.done >= self.stop_after:
             self.enough.set()
@@ -123,15 +123,14 @@ class _MicroBatchLoader:
                        interval: Interval) -> None:
         ended = _dt.datetime.now().replace(tzinfo=None)
         seconds = interval.seconds
-        row = [(epoch_id, self.load.stream_id, epoch_id, status, ended, seconds, kept,
-                kept / seconds if seconds > 0 else 0.0, interval.cpu_percent, self.batch_rows,
-                memory_used_mb())]
-        schema = T.StructType([f if f.name != "timestamp"
-                               else T.StructField("timestamp", T.TimestampNTZType())
-                               for f in METRICS_LOG_SCHEMA.fields])
-        frame = spark.createDataFrame(row, schema).withColumn(
-            "timestamp", iso_text(F.col("timestamp")))
-        frame.select(*[f.name for f in METRICS_LOG_SCHEMA.fields]).write.mode("overwrite") \
+        row = (epoch_id, self.load.stream_id, epoch_id, status, ended, seconds, kept,
+               kept / seconds if seconds > 0 else 0.0, interval.cpu_percent, self.batch_rows,
+               memory_used_mb())
+        values = {f.name: F.lit(v) for f, v in zip(METRICS_LOG_SCHEMA.fields, row)}
+        values["timestamp"] = iso_text(F.lit(ended).cast("timestamp_ntz"))
+        spark.range(1).select(*[values[f.name].cast(f.dataType).alias(f.name)
+                                for f in METRICS_LOG_SCHEMA.fields]) \
+            .coalesce(1).write.mode("overwrite") \
             .parquet(f"{self.load.metrics_path}/epoch-{epoch_id:08d}")
 
 
