@@ -19,7 +19,7 @@ from tests.llm.rows import documents, prose, words
 from tidewater.llm.centroids import MOST, cluster_vectors, nearest, transform
 from tidewater.llm.chat_repair import cheapest_edits, repair_chats, repair_report
 from tidewater.llm.language_id import CLASSES, LanguageModel
-from tidewater.llm.suffix_tree import DEPTH, LEAST, SHORTER, _runs, score_documents
+from tidewater.llm.suffix_tree import _END, DEPTH, LEAST, SHORTER, _distinct, _pack, _runs, _unpack, _work, score_documents
 from tidewater.llm.wordhash import SLICE_BYTES
 
 STEPS = {"": "su", "s": "u", "u": "a", "a": "u"}
@@ -187,6 +187,34 @@ def test_a_text_of_megabytes_is_scored_whole(spark):
     assert [x for r in got for x in (r.base_score, r.score)] == pytest.approx([x for w in want for x in w[3:]], rel=1e-9)
 
 
+def test_keys_are_ranked_and_packed_exactly():
+    rng = np.random.default_rng(9)
+    near = np.uint64(1 << 63) + rng.integers(0, 9, 500, dtype=np.uint64)  # differ in their low bits alone
+    for keys in (rng.integers(0, 1 << 63, 5000, dtype=np.uint64)[rng.integers(0, 900, 20_000)], near, near[:1], near[:0]):
+        assert [x.tolist() for x in _distinct(keys)] == [x.tolist() for x in np.unique(keys, return_inverse=True)]
+        assert (_unpack(_pack(keys), np.uint64) == keys).all()
+    for numbers in ([], [0], [0, 255], [3, 70_000], [-1, 5], [-(1 << 62), 1 << 62]):
+        assert _unpack(_pack(np.array(numbers, np.int64))).tolist() == numbers
+
+
+def test_answered_questions_are_not_worked_out_again():
+    names, places = _distinct(np.array([7 << 32, 9 << 32, 7 << 32, 9 << 32, _END], np.uint64))
+    part = {"rows": [0], "ids": [0], "learned": [True], "size": [5], "lead": [0], "words": _pack(names), "places": _pack(places)}
+
+    def scores(answers: list | None) -> tuple[list, list]:
+        work, given = _work(part, (5, 3), 2, 2, 5.0), []
+        question = next(work)
+        try:
+            while True:
+                given.append(answers[len(given)] if answers else question()[1])
+                question = work.send(given[-1])
+        except StopIteration as done:
+            return given, done.value.to_pylist()
+
+    answers, first = scores(None)
+    assert len(answers) == 5 and scores(answers)[1] == first
+
+
 def test_nothing_learned_scores_zero(spark):
     df = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string")
     assert {(r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in score_documents(df, F.lit(None).cast("boolean")).collect()} == {(3, 0, 0, 0.0, 0.0), (1, 0, 0, 0.0, 0.0)}
